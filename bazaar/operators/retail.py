@@ -161,14 +161,13 @@ def purchase_history(sales: DataFrame) -> DataFrame:
     over distinct order times, and exact ties are told apart within their own
     small group.
     """
-    first_key = F.struct(*LINE_ORDER)
+    in_time = Window.partitionBy("CustomerID").orderBy(F.col("InvoiceDateTS").asc_nulls_first())
     facts = (
         sales.groupBy("CustomerID", "InvoiceDateTS")
-        .agg(F.min(first_key).alias("_first"))
-        .join(order_times(sales).withColumnRenamed("order_ts", "InvoiceDateTS")
-              .select("CustomerID", "InvoiceDateTS", "order_number",
-                      F.col("last_order").alias("_previous")),
-              ["CustomerID", "InvoiceDateTS"])
+        .agg(F.min(F.struct(*LINE_ORDER)).alias("_first"))
+        .select("CustomerID", "InvoiceDateTS", "_first",
+                F.row_number().over(in_time).alias("order_number"),
+                F.lag("InvoiceDateTS").over(in_time).alias("_previous"))
         .join(first_last_products(sales), "CustomerID")
     )
     ties = Window.partitionBy("CustomerID", "InvoiceDateTS", *LINE_ORDER).orderBy("InvoiceNo")

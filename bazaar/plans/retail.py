@@ -220,6 +220,26 @@ FROM t
 WINDOW w AS (PARTITION BY CustomerID ORDER BY InvoiceDateTS NULLS FIRST)
 """
 
+PURCHASE_HISTORY_SQL = _SALES + """
+, h AS (
+  SELECT *, lag(InvoiceDateTS) OVER (PARTITION BY CustomerID
+            ORDER BY InvoiceDateTS NULLS FIRST, InvoiceNo, StockCode, Quantity, UnitPrice) AS last_order
+  FROM sales
+)
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
+       InvoiceDateTS, CAST(round(amt, 2) AS DOUBLE) AS TotalAmount,
+       CAST(dense_rank() OVER (PARTITION BY CustomerID ORDER BY InvoiceDateTS NULLS FIRST) AS INTEGER)
+         AS order_number,
+       last_order,
+       CAST(coalesce(date_diff('day', CAST(last_order AS DATE), CAST(InvoiceDateTS AS DATE)), 0) AS INTEGER)
+         AS days_since_last_order,
+       arg_min(StockCode, (InvoiceDateTS IS NOT NULL, InvoiceDateTS, InvoiceNo, StockCode))
+         OVER (PARTITION BY CustomerID) AS first_product,
+       arg_max(StockCode, (InvoiceDateTS IS NOT NULL, InvoiceDateTS, InvoiceNo, StockCode))
+         OVER (PARTITION BY CustomerID) AS last_product
+FROM h
+"""
+
 FIRST_LAST_PRODUCTS_SQL = _SALES + """
 SELECT CustomerID,
        arg_min(StockCode, (InvoiceDateTS IS NOT NULL, InvoiceDateTS, InvoiceNo, StockCode)) AS first_product,

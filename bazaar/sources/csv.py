@@ -10,17 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_CSV_OPTIONS = {
+_COMMON = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
     "nanValue": "NaN",
     "lineSep": "\n",
 }
+# Writing: NULL is an empty field, an empty string is a quoted empty field.
+_WRITE = {**_COMMON, "nullValue": "", "emptyValue": '""'}
+# Reading: only an unquoted empty field is NULL. The parser already reports it as
+# NULL, so the null marker is set to a lone NUL character, which leaves quoted
+# empty fields as empty strings.
+_READ = {**_COMMON, "nullValue": "\u0000", "emptyValue": "", "multiLine": "true"}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> None:
@@ -30,12 +34,12 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bo
     small reports.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
+    out.write.mode(mode).options(**_WRITE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read headed CSV with a declared schema (or inferred when none is given)."""
-    reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").option("emptyValue", "")
+    reader = spark.read.options(**_READ)
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
