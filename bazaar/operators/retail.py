@@ -157,18 +157,24 @@ def purchase_history(sales: DataFrame) -> DataFrame:
     ``order_number`` is the dense rank of the line's time; ``last_order`` is the
     time of the preceding line in (time, invoice, stock code, quantity, price)
     order. Lines share a time with all but the first line at that time, so only
-    the first line at each time needs the previous order time: that is computed
-    over distinct order times, and exact ties are told apart within their own
-    small group.
+    the first line at each time needs the previous order time. Everything
+    customer-wide (order number, previous time, first and last product) comes
+    from one window over distinct order times, which is bounded per customer;
+    the lines themselves are only grouped by exact ties and joined on
+    (customer, time).
     """
     in_time = Window.partitionBy("CustomerID").orderBy(F.col("InvoiceDateTS").asc_nulls_first())
+    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    code = F.struct("InvoiceNo", "StockCode")
     facts = (
         sales.groupBy("CustomerID", "InvoiceDateTS")
-        .agg(F.min(F.struct(*LINE_ORDER)).alias("_first"))
+        .agg(F.min(F.struct(*LINE_ORDER)).alias("_first"),
+             F.min(code).alias("_lowest"), F.max(code).alias("_highest"))
         .select("CustomerID", "InvoiceDateTS", "_first",
                 F.row_number().over(in_time).alias("order_number"),
-                F.lag("InvoiceDateTS").over(in_time).alias("_previous"))
-        .join(first_last_products(sales), "CustomerID")
+                F.lag("InvoiceDateTS").over(in_time).alias("_previous"),
+                F.first("_lowest").over(whole).getField("StockCode").alias("first_product"),
+                F.last("_highest").over(whole).getField("StockCode").alias("last_product"))
     )
     ties = Window.partitionBy("CustomerID", "InvoiceDateTS", *LINE_ORDER).orderBy("InvoiceNo")
     lines = (
