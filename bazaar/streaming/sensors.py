@@ -180,11 +180,18 @@ def start_distinct_readings(spark: SparkSession, drop_dir: str, out: str, checkp
 
 
 def start_sensor_monitor(spark: SparkSession, drop_dir: str, folders: MonitorFolders,
-                         trigger: str | None = None) -> dict[str, StreamingQuery]:
-    """Run running, tumbling and sliding statistics side by side over one drop folder."""
+                         trigger: str | None = None,
+                         running_files_per_batch: int = 64) -> dict[str, StreamingQuery]:
+    """Run running, tumbling and sliding statistics side by side over one drop folder.
+
+    The windowed queries take one file per batch (each file its own
+    watermark); the running totals do not depend on batch boundaries, so they
+    take ``running_files_per_batch`` files at a time.
+    """
     return {
         "running": start_running_stats(spark, drop_dir, folders.running,
-                                       folders.checkpoint(folders.running), trigger),
+                                       folders.checkpoint(folders.running), trigger,
+                                       files_per_batch=running_files_per_batch),
         "tumbling": start_tumbling_stats(spark, drop_dir, folders.tumbling,
                                          folders.checkpoint(folders.tumbling), trigger),
         "sliding": start_sliding_stats(spark, drop_dir, folders.sliding,
