@@ -59,7 +59,8 @@ def file_watermarks(readings: DataFrame, delay: str = WATERMARK_DELAY, block: in
     ``block`` rows however many files arrive. NULL means no watermark yet.
     """
     per_file = (
-        readings.groupBy("file_no").agg(F.max("event_time").alias("_latest"))
+        readings.where(F.col("file_no").isNotNull())
+        .groupBy("file_no").agg(F.max("event_time").alias("_latest"))
         .withColumn("_block", F.floor(F.col("file_no") / block))
     )
     earlier = Window.partitionBy("_block").orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)

@@ -92,10 +92,11 @@ def word_report(counts: DataFrame, k: int = 20) -> DataFrame:
     The totals are scalar subqueries over the merged counts, so no join is needed.
     """
     merged = merge_counts(counts)
-    total = merged.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint")).scalar()
-    unique = merged.agg(F.count(F.lit(1))).scalar()
+    totals = corpus_stats(merged).select(F.struct("total_words", "unique_words")).scalar()
     return top_words(merged, k).select(
-        "rank", "word", "count", total.alias("total_words"), unique.alias("unique_words"))
+        "rank", "word", "count",
+        totals.getField("total_words").alias("total_words"),
+        totals.getField("unique_words").alias("unique_words"))
 
 
 def unique_word_estimate(lines: DataFrame, text_col: str = "value", rsd: float = 0.01) -> DataFrame:
