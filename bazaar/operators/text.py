@@ -105,8 +105,7 @@ def unique_word_estimate(lines: DataFrame, text_col: str = "value", rsd: float =
         F.approx_count_distinct("word", rsd).alias("unique_words_estimate"))
 
 
-_SUMMARY_SCHEMA = StructType([StructField("word", StringType()), StructField("weight", LongType()),
-                              StructField("total", LongType())])
+_SUMMARY_SCHEMA = StructType([StructField("word", StringType()), StructField("weight", LongType())])
 
 
 def _frequent_summary(capacity: int):
@@ -119,26 +118,15 @@ def _frequent_summary(capacity: int):
 
     def summarise(batches):
         counts: dict[str, int] = {}
-        total = 0
         for batch in batches:
-            vc = batch["word"].value_counts()
-            total += int(vc.sum())
-            for w, c in vc.items():
+            for w, c in batch["word"].value_counts().items():
                 counts[w] = counts.get(w, 0) + int(c)
-        if not counts:
-            yield pd.DataFrame({"word": pd.Series([], dtype=object),
-                                "weight": pd.Series([], dtype=np.int64),
-                                "total": pd.Series([], dtype=np.int64)})
-            return
         series = pd.Series(counts, dtype=np.int64).sort_values(ascending=False, kind="stable")
         cut = int(series.iloc[capacity]) if len(series) > capacity else 0
         kept = series.iloc[:capacity] - cut
         kept = kept[kept > 0]
-        words_out = list(kept.index) + [None]
-        weights = list(kept.to_numpy()) + [0]
-        totals = [0] * len(kept) + [total]
-        yield pd.DataFrame({"word": words_out, "weight": np.asarray(weights, dtype=np.int64),
-                            "total": np.asarray(totals, dtype=np.int64)})
+        yield pd.DataFrame({"word": pd.Series(list(kept.index), dtype=object),
+                            "weight": kept.to_numpy(dtype=np.int64)})
 
     return summarise
 
@@ -154,10 +142,7 @@ def approx_top_words(lines: DataFrame, k: int = 20, capacity: int = 4096,
     """
     summaries = words(lines, text_col).select("word").mapInPandas(
         _frequent_summary(capacity), _SUMMARY_SCHEMA)
-    merged = (
-        summaries.where(F.col("word").isNotNull())
-        .groupBy("word").agg(F.sum("weight").alias("count_estimate"))
-    )
+    merged = summaries.groupBy("word").agg(F.sum("weight").alias("count_estimate"))
     ordered = merged.orderBy(F.col("count_estimate").desc(), F.col("word")).limit(k)
     rank = Window.orderBy(F.col("count_estimate").desc(), F.col("word"))
     return ordered.select(F.row_number().over(rank).alias("rank"), "word", "count_estimate")
