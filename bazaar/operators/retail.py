@@ -279,3 +279,27 @@ def monthly_customer_estimates(sales: DataFrame, rsd: float = 0.01) -> DataFrame
         .groupBy(month_of().alias("month"))
         .agg(F.approx_count_distinct("CustomerID", rsd).alias("customers_estimate"))
     )
+
+
+def cohort_retention(sales: DataFrame) -> DataFrame:
+    """Active customers per acquisition cohort and month since acquisition.
+
+    A customer's cohort is the month of their first dated valid purchase. For
+    every cohort and month offset, ``active_customers`` counts the cohort's
+    customers buying in that month and ``retention`` divides it by the cohort's
+    size. Customer-level windows run over distinct (customer, month) pairs, so
+    their size is bounded by the months in the data.
+    """
+    active = sales.where(F.col("InvoiceDateTS").isNotNull()).select("CustomerID", month_of().alias("month")).distinct()
+    cohort = F.min("month").over(Window.partitionBy("CustomerID"))
+    counts = (
+        active.withColumn("cohort_month", cohort)
+        .groupBy("cohort_month",
+                 F.months_between("month", "cohort_month").cast("int").alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return counts.select("cohort_month", "months_since", "active_customers",
+                         size.alias("cohort_size"),
+                         (F.col("active_customers") / size).alias("retention"))

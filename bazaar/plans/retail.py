@@ -102,6 +102,10 @@ def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> Dat
     return ops.monthly_customer_estimates(sales(spark, data_dir))
 
 
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.cohort_retention(sales(spark, data_dir))
+
+
 def invoice_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return seg.sized_invoices(sales(spark, data_dir))
 
@@ -312,3 +316,17 @@ LOYALTY_TIERS_SQL = _SALES + """
 SELECT CustomerID, CAST(s AS DOUBLE) AS total_spent, 'Gold' AS loyalty_tier, 2000.0::DOUBLE AS threshold
 FROM spend WHERE s > 2000
 """
+
+COHORT_RETENTION_SQL = _SALES + """
+, active AS (SELECT DISTINCT CustomerID, CAST(date_trunc('month', InvoiceDateTS) AS DATE) AS month
+             FROM sales WHERE InvoiceDateTS IS NOT NULL),
+c AS (SELECT *, min(month) OVER (PARTITION BY CustomerID) AS cohort_month FROM active),
+g AS (SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+             CAST(count(*) AS BIGINT) AS active_customers
+      FROM c GROUP BY 1, 2)
+SELECT cohort_month, months_since, active_customers,
+       max(CASE WHEN months_since = 0 THEN active_customers END) OVER (PARTITION BY cohort_month) AS cohort_size,
+       active_customers / max(CASE WHEN months_since = 0 THEN active_customers END)
+         OVER (PARTITION BY cohort_month) AS retention
+FROM g
+"""
