@@ -83,6 +83,16 @@ def product_quantities(sales: DataFrame) -> DataFrame:
     return sales.groupBy("CustomerID", "StockCode").agg(F.sum("Quantity").alias("num_purchase"))
 
 
+def order_counts(sales: DataFrame) -> DataFrame:
+    """Distinct invoices per customer as ``num_orders``."""
+    return invoice_rollup(sales).groupBy("CustomerID").agg(F.count(F.lit(1)).alias("num_orders"))
+
+
+def peak_quantity(quantities: DataFrame) -> DataFrame:
+    """Largest per-product quantity of each customer as ``most_purchased_item_count``."""
+    return quantities.groupBy("CustomerID").agg(F.max("num_purchase").alias("most_purchased_item_count"))
+
+
 def top_products(sales: DataFrame) -> DataFrame:
     """Every stock code tied for a customer's largest non-null total quantity."""
     quantities = product_quantities(sales).where(F.col("num_purchase").isNotNull())

@@ -111,6 +111,26 @@ def test_customer_summary_keeps_ties(spark):
                    (4, 2, "E", 2, 0.0, 0.0)]
 
 
+def test_order_counts_and_peaks(spark):
+    sales = sales_of(spark)
+    assert dict(retail_ops.order_counts(sales).collect()) == {1: 3, 2: 1, 3: 1, 4: 2}
+    peaks = retail_ops.peak_quantity(retail_ops.product_quantities(sales))
+    assert dict(peaks.collect()) == {1: 3, 2: 1, 3: 1, 4: 2}
+
+
+def test_read_text_lines(spark):
+    from bazaar.sources.text import read_text
+
+    path = fresh_dir(spark, "corpus")
+    local = path[len("file:"):] if path.startswith("file:") else path
+    os.makedirs(local)
+    with open(os.path.join(local, "a.txt"), "w") as fh:
+        fh.write("\n".join(TEXT) + "\n")
+    lines = read_text(spark, path)
+    assert lines.count() == len(TEXT)
+    assert dict(text_ops.word_counts(lines).collect())["cave"] == 2
+
+
 def test_purchase_history(spark):
     history = retail_ops.purchase_history(sales_of(spark))
     assert history.count() == 9
