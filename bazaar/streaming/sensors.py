@@ -73,16 +73,28 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _current_batch_watermark(spark: SparkSession):
-    previous = spark.conf.get(_LATE_FILTER_CONF, None)
-    spark.conf.set(_LATE_FILTER_CONF, "false")
+def _stream_settings(spark: SparkSession, state_partitions: int | None, current_watermark: bool):
+    """Session settings a query captures when it starts, restored right after.
+
+    ``state_partitions`` is the number of state store partitions of a new
+    checkpoint; a restarted query keeps the number it was created with.
+    """
+    wanted = {}
+    if current_watermark:
+        wanted[_LATE_FILTER_CONF] = "false"
+    if state_partitions is not None:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(_LATE_FILTER_CONF)
-        else:
-            spark.conf.set(_LATE_FILTER_CONF, previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def _trigger(writer, trigger: str | None):
@@ -91,7 +103,7 @@ def _trigger(writer, trigger: str | None):
 
 
 def append_to_table(df: DataFrame, path: str, checkpoint: str, name: str | None = None,
-                    trigger: str | None = None) -> StreamingQuery:
+                    trigger: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Append finished rows to a Parquet file table, exactly once per checkpoint."""
     writer = (
         df.writeStream.outputMode("append").format("parquet")
@@ -99,12 +111,12 @@ def append_to_table(df: DataFrame, path: str, checkpoint: str, name: str | None
     )
     if name:
         writer = writer.queryName(name)
-    with _current_batch_watermark(df.sparkSession):
+    with _stream_settings(df.sparkSession, state_partitions, current_watermark=True):
         return _trigger(writer, trigger).start()
 
 
 def publish_each_batch(df: DataFrame, path: str, checkpoint: str, name: str | None = None,
-                       trigger: str | None = None) -> StreamingQuery:
+                       trigger: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Write the full result table after every batch into ``path/batch_id=<n>``.
 
     Readers take the newest batch (see :func:`latest_published`). A retried
@@ -120,7 +132,8 @@ def publish_each_batch(df: DataFrame, path: str, checkpoint: str, name: str | No
     )
     if name:
         writer = writer.queryName(name)
-    return _trigger(writer, trigger).start()
+    with _stream_settings(df.sparkSession, state_partitions, current_watermark=False):
+        return _trigger(writer, trigger).start()
 
 
 def latest_published(spark: SparkSession, path: str) -> DataFrame:
@@ -149,39 +162,47 @@ class MonitorFolders:
 
 
 def start_running_stats(spark: SparkSession, drop_dir: str, out: str, checkpoint: str,
-                        trigger: str | None = None, files_per_batch: int = 1) -> StreamingQuery:
+                        trigger: str | None = None, files_per_batch: int = 1,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Running per-sensor statistics, republished after every batch."""
     readings = read_sensor_stream(spark, drop_dir, READING_SCHEMA, files_per_batch)
-    return publish_each_batch(running_stats(readings), out, checkpoint, trigger=trigger)
+    return publish_each_batch(running_stats(readings), out, checkpoint, trigger=trigger,
+                              state_partitions=state_partitions)
 
 
 def start_tumbling_stats(spark: SparkSession, drop_dir: str, out: str, checkpoint: str,
                          trigger: str | None = None, size: str = batch.TUMBLING,
-                         delay: str = batch.WATERMARK_DELAY) -> StreamingQuery:
+                         delay: str = batch.WATERMARK_DELAY,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Tumbling-window averages appended to a file table as windows close."""
     readings = with_event_time(read_sensor_stream(spark, drop_dir), delay)
-    return append_to_table(tumbling_stats(readings, size), out, checkpoint, trigger=trigger)
+    return append_to_table(tumbling_stats(readings, size), out, checkpoint, trigger=trigger,
+                           state_partitions=state_partitions)
 
 
 def start_sliding_stats(spark: SparkSession, drop_dir: str, out: str, checkpoint: str,
                         trigger: str | None = None, size: str = batch.SLIDING_SIZE,
                         slide: str = batch.SLIDING_STEP,
-                        delay: str = batch.WATERMARK_DELAY) -> StreamingQuery:
+                        delay: str = batch.WATERMARK_DELAY,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Per-sensor sliding-window maxima appended to a file table as windows close."""
     readings = with_event_time(read_sensor_stream(spark, drop_dir), delay)
-    return append_to_table(sliding_stats(readings, size, slide), out, checkpoint, trigger=trigger)
+    return append_to_table(sliding_stats(readings, size, slide), out, checkpoint, trigger=trigger,
+                           state_partitions=state_partitions)
 
 
 def start_distinct_readings(spark: SparkSession, drop_dir: str, out: str, checkpoint: str,
-                            trigger: str | None = None) -> StreamingQuery:
+                            trigger: str | None = None,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Append each new distinct reading to a file table; resent copies are never written."""
     readings = read_sensor_stream(spark, drop_dir)
-    return append_to_table(distinct_readings(readings), out, checkpoint, trigger=trigger)
+    return append_to_table(distinct_readings(readings), out, checkpoint, trigger=trigger,
+                           state_partitions=state_partitions)
 
 
 def start_sensor_monitor(spark: SparkSession, drop_dir: str, folders: MonitorFolders,
-                         trigger: str | None = None,
-                         running_files_per_batch: int = 64) -> dict[str, StreamingQuery]:
+                         trigger: str | None = None, running_files_per_batch: int = 64,
+                         state_partitions: int | None = None) -> dict[str, StreamingQuery]:
     """Run running, tumbling and sliding statistics side by side over one drop folder.
 
     The windowed queries take one file per batch (each file its own
@@ -191,11 +212,14 @@ def start_sensor_monitor(spark: SparkSession, drop_dir: str, folders: MonitorFol
     return {
         "running": start_running_stats(spark, drop_dir, folders.running,
                                        folders.checkpoint(folders.running), trigger,
-                                       files_per_batch=running_files_per_batch),
+                                       files_per_batch=running_files_per_batch,
+                                       state_partitions=state_partitions),
         "tumbling": start_tumbling_stats(spark, drop_dir, folders.tumbling,
-                                         folders.checkpoint(folders.tumbling), trigger),
+                                         folders.checkpoint(folders.tumbling), trigger,
+                                         state_partitions=state_partitions),
         "sliding": start_sliding_stats(spark, drop_dir, folders.sliding,
-                                       folders.checkpoint(folders.sliding), trigger),
+                                       folders.checkpoint(folders.sliding), trigger,
+                                       state_partitions=state_partitions),
     }
 
 

@@ -141,3 +141,13 @@ def test_monitor_runs_three_queries(spark, drop):
     assert spark.read.parquet(folders.tumbling).count() == 2
     assert spark.read.parquet(folders.sliding).count() == 3
     assert streams.latest_published(spark, folders.running).count() == 2
+
+
+def test_state_partitions_fixed_in_checkpoint(spark, drop):
+    root = fresh_dir(spark, "partitions")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    streams.start_tumbling_stats(spark, drop, f"{root}/table", f"{root}/checkpoint",
+                                 state_partitions=3).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    offsets = open(os.path.join(local(f"{root}/checkpoint"), "offsets", "0")).read()
+    assert '"spark.sql.shuffle.partitions":"3"' in offsets
