@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import orders as ops
 from ..sources.orders import ORDER_SCHEMA, read_orders_parquet

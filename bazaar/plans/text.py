@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import text as ops
-from ..sources.counts import parse_records, write_counts
+from ..sources.counts import parse_records
 from ..sources.tables import COUNT_RECORDS, TEXT_LINES, read_table
-from ..workspace import fresh_dir
 from ._io import counts_output, csv_output
 
 
