@@ -152,3 +152,30 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
         .groupBy("sensor_id", "event_time", "temperature")
         .agg(F.min("file_no").alias("first_file_no"))
     )
+
+
+SESSION_GAP = "15 minutes"
+
+
+def activity_sessions(readings: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
+    """Runs of readings per sensor with no silence longer than ``gap`` between them.
+
+    Readings are first combined per (sensor, exact event time), so a sensor's
+    session window sees one row per distinct time: its size is bounded by the
+    time resolution over the span, not by how many readings or copies the
+    sensor sends. A session ends ``gap`` after its last reading, as in Spark's
+    session windows; ``readings`` counts copies and NULL temperatures.
+    """
+    per_time = (
+        readings.where(F.col("event_time").isNotNull())
+        .groupBy("sensor_id", "event_time")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("temperature").alias("_sum"),
+             F.count("temperature").alias("_temps"))
+    )
+    return (
+        per_time.groupBy("sensor_id", F.session_window("event_time", gap).alias("session"))
+        .agg(F.sum("_n").alias("readings"),
+             F.try_divide(F.sum("_sum"), F.sum("_temps")).alias("avg_temp"))
+        .select("sensor_id", F.col("session.start").alias("session_start"),
+                F.col("session.end").alias("session_end"), "readings", "avg_temp")
+    )

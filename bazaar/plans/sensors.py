@@ -33,6 +33,11 @@ def late_reading_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return parquet_output(ops.late_readings(readings(spark, data_dir)), "late_readings")
 
 
+def sensor_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-sensor activity sessions over the whole history (a silence longer than 15 minutes ends one)."""
+    return ops.activity_sessions(readings(spark, data_dir))
+
+
 def approx_sensor_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.median_estimates(readings(spark, data_dir))
 
@@ -81,3 +86,16 @@ FROM r JOIN marks USING (file_no)
 WHERE event_time IS NOT NULL AND watermark IS NOT NULL
   AND time_bucket(INTERVAL 5 MINUTE, event_time) + INTERVAL 5 MINUTE <= watermark
 """
+
+ACTIVITY_SESSIONS_SQL = _READINGS + """
+, t AS (SELECT sensor_id, event_time, count(*) AS n, sum(temperature) AS s, count(temperature) AS c
+        FROM r WHERE event_time IS NOT NULL GROUP BY 1, 2),
+f AS (SELECT *, CASE WHEN lag(event_time) OVER w IS NULL
+                       OR event_time - lag(event_time) OVER w > INTERVAL 15 MINUTE THEN 1 ELSE 0 END AS starts
+      FROM t WINDOW w AS (PARTITION BY sensor_id ORDER BY event_time)),
+g AS (SELECT *, sum(starts) OVER (PARTITION BY sensor_id ORDER BY event_time ROWS UNBOUNDED PRECEDING) AS sid
+      FROM f)
+SELECT sensor_id, min(event_time) AS session_start, max(event_time) + INTERVAL 15 MINUTE AS session_end,
+       CAST(sum(n) AS BIGINT) AS readings, sum(s) / nullif(sum(c), 0) AS avg_temp
+FROM g GROUP BY sensor_id, sid
+"""
