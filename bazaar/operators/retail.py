@@ -166,8 +166,9 @@ def purchase_history(sales: DataFrame) -> DataFrame:
 
     ``order_number`` is the dense rank of the line's time; ``last_order`` is the
     time of the preceding line in (time, invoice, stock code, quantity, price)
-    order. Lines share a time with all but the first line at that time, so only
-    the first line at each time needs the previous order time. Everything
+    order. For every line but the first at its time, the preceding line has the
+    same time, so only the first line at each time needs the previous order
+    time. Everything
     customer-wide (order number, previous time, first and last product) comes
     from one window over distinct order times, which is bounded per customer;
     the lines themselves are only grouped by exact ties and joined on
