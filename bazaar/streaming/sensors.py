@@ -7,6 +7,10 @@ totals are republished in full after every batch. All progress lives in
 checkpoint folders, so a stopped job restarted on the same folders resumes
 where it stopped and writes each window exactly once.
 
+A drain-and-stop run (no trigger given) ends with an extra batch that emits
+the windows its final watermark closed. A run restarted when no new file has
+arrived has no batch to run, so such windows wait for the next file.
+
 Late readings are filtered with the watermark of the batch they arrive in.
 Spark's default since multiple stateful operators were allowed is the previous
 batch's watermark; these jobs run a single stateful operator each, so they ask
