@@ -164,3 +164,20 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, word) AS INTEGER) AS rank, word,
        CAST((SELECT count(*) FROM m) AS BIGINT) AS unique_words
 FROM m ORDER BY n DESC, word LIMIT 20
 """
+
+INCREMENTAL_MERGE_SQL = r"""
+WITH parts AS (
+  SELECT value, strpos(value, chr(9)) AS tab FROM count_records
+), earlier AS (
+  SELECT substr(value, 1, tab - 1) AS word, TRY_CAST(trim(substr(value, tab + 1), ' ') AS BIGINT) AS count
+  FROM parts WHERE tab > 0 AND regexp_full_match(substr(value, tab + 1), ' *[+-]?[0-9]+ *')
+), toks AS (
+  SELECT unnest(regexp_extract_all(lower(replace(value, 'İ', 'i' || chr(775))), '[a-z0-9]+')) AS word
+  FROM text_lines
+), new AS (
+  SELECT word, count(*) AS count FROM toks WHERE word NOT IN ('the', 'a', 'an', 'is', 'are') GROUP BY word
+)
+SELECT word, CAST(sum(count) AS BIGINT) AS count
+FROM (SELECT * FROM earlier WHERE count IS NOT NULL UNION ALL SELECT * FROM new)
+GROUP BY word
+"""

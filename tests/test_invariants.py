@@ -85,3 +85,10 @@ def test_backfill_covers_stream_windows(spark, small):
     full = {r.start: r.count_5min for r in sensor_ops.tumbling_stats(readings).collect()}
     for r in sensor_ops.replay_tumbling_stats(readings).collect():
         assert full[r.start] >= r.count_5min
+
+
+def test_retail_csv_round_trip_is_lossless(spark, scale):
+    raw = spark.read.parquet(os.path.join(scale, "invoice_lines.parquet"))
+    back = retail.retail_csv_round_trip(spark, scale)
+    assert back.schema == raw.schema
+    assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0
