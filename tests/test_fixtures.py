@@ -244,3 +244,10 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
     plan = retail.customer_spend(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Description" not in plan and "Country" not in plan
+
+
+def test_frequent_pairs_with_few_pairs(spark):
+    from bazaar.operators.mining import frequent_pairs
+
+    rows = [tuple(r) for r in frequent_pairs(sales_of(spark)).orderBy("rank").collect()]
+    assert rows == [(1, "A", "B", 1), (2, "E", "F", 1)]
