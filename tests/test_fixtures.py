@@ -15,6 +15,7 @@ from bazaar.sources.csv import read_csv, write_csv
 from bazaar.sources.orders import read_orders_json
 from bazaar.workspace import fresh_dir
 
+# Made-up corpus lines for these tests.
 TEXT = ["The cave is dark; the CAVE is deep.", "Don't fear a café, 42 times!", "", "the a an is are"]
 
 
@@ -50,6 +51,7 @@ def test_empty_corpus_stats(spark):
     assert text_ops.unique_word_estimate(lines).first()[0] == 0
 
 
+# Made-up count-file lines, several deliberately malformed.
 RECORDS = ["cave\t2", "cave\t3", "dark\t 4", "neg\t-1", "\t7", "plus\t+5", "", "no_tab", "x\tabc",
            "y\t1\t2", "z\t3.0", "big\t99999999999999999999", "u\t1_0", "Cave\t1"]
 
@@ -78,6 +80,7 @@ def test_approx_top_words_bound(spark):
     assert all(0 <= exact[w] - c <= n / 9 for w, c in got.items())
 
 
+# Made-up invoice lines: a cancellation, a guest sale, prices on the size and tier boundaries.
 RETAIL = [
     ("1001", "A", 2, "12/1/2010 8:26", 10.00, 1.0),
     ("1001", "B", 3, "12/1/2010 8:26", 10.00, 1.0),
@@ -190,6 +193,7 @@ def test_retail_csv_round_trip(spark):
     assert sorted(map(key, back), key=repr) == sorted(map(key, df.collect()), key=repr)
 
 
+# Made-up order documents, one with an empty and one with a missing product list.
 ORDERS = [
     {"order_id": "O1", "Customer_name": "Ann", "order_date": "2024-01-01", "total_amount": 25.0,
      "products": [{"product_id": "P1", "name": "pen", "quantity": 2, "price": 2.5},
