@@ -283,6 +283,20 @@ def country_sales(sales: DataFrame) -> DataFrame:
     return sales_by(sales, "Country").select("Country", "num_invoices", "num_customers", "revenue")
 
 
+def country_monthly_sales(sales: DataFrame) -> DataFrame:
+    """Invoices, customers and exact revenue (to cents) per country and calendar month.
+
+    Lines without a parsable time fall in a NULL month of their own.
+    """
+    return (
+        invoice_rollup(sales.withColumn("month", month_of()), "Country", "month")
+        .groupBy("Country", "month")
+        .agg(F.count_distinct("InvoiceNo").alias("num_invoices"),
+             F.count_distinct("CustomerID").alias("num_customers"),
+             to_money(F.sum("amount")).alias("revenue"))
+    )
+
+
 def monthly_customer_estimates(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct customers per calendar month (HyperLogLog++)."""
     return (

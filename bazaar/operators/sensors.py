@@ -179,3 +179,29 @@ def activity_sessions(readings: DataFrame, gap: str = SESSION_GAP) -> DataFrame:
         .select("sensor_id", F.col("session.start").alias("session_start"),
                 F.col("session.end").alias("session_end"), "readings", "avg_temp")
     )
+
+
+# Values a faulty sensor reports when its probe is stuck.
+STUCK_VALUES = (999.9, -40.0)
+
+
+def stuck_readings(readings: DataFrame, stuck_values=STUCK_VALUES) -> DataFrame:
+    """Readings at a stuck value per sensor, UTC day and value, with the sensor's readings that day.
+
+    Readings without a time are left out. ``share`` is the stuck readings'
+    fraction of all the sensor's readings on that day.
+    """
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("event_time") / F.lit(86_400_000_000)).cast("int"))
+    dated = readings.where(F.col("event_time").isNotNull()).withColumn("day", utc_day)
+    per_day = dated.groupBy("sensor_id", "day").agg(
+        F.count(F.lit(1)).alias("day_readings"),
+        *[F.count(F.when(F.col("temperature") == v, 1)).alias(f"_stuck{i}") for i, v in enumerate(stuck_values)])
+    stacked = F.explode(F.array(*[
+        F.struct(F.lit(float(v)).alias("stuck_value"), F.col(f"_stuck{i}").alias("stuck_readings"))
+        for i, v in enumerate(stuck_values)]))
+    return (
+        per_day.select("sensor_id", "day", "day_readings", stacked.alias("s"))
+        .select("sensor_id", "day", "s.stuck_value", "s.stuck_readings", "day_readings")
+        .where(F.col("stuck_readings") > 0)
+        .withColumn("share", F.col("stuck_readings") / F.col("day_readings"))
+    )

@@ -98,6 +98,10 @@ def country_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.country_sales(sales(spark, data_dir))
 
 
+def country_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.country_monthly_sales(sales(spark, data_dir))
+
+
 def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_customer_estimates(sales(spark, data_dir))
 
@@ -330,3 +334,11 @@ SELECT cohort_month, months_since, active_customers,
          OVER (PARTITION BY cohort_month) AS retention
 FROM g
 """
+
+COUNTRY_MONTHLY_SALES_SQL = _SALES + """
+SELECT Country, CAST(date_trunc('month', InvoiceDateTS) AS DATE) AS month,
+       CAST(count(DISTINCT InvoiceNo) AS BIGINT) AS num_invoices,
+       CAST(count(DISTINCT CustomerID) AS BIGINT) AS num_customers,
+       CAST(round(sum(amt), 2) AS DOUBLE) AS revenue
+FROM sales GROUP BY 1, 2
+"""

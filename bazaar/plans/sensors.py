@@ -38,6 +38,11 @@ def sensor_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.activity_sessions(readings(spark, data_dir))
 
 
+def stuck_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings at the stuck values 999.9 and -40.0 per sensor and UTC day."""
+    return ops.stuck_readings(readings(spark, data_dir))
+
+
 def approx_sensor_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.median_estimates(readings(spark, data_dir))
 
@@ -99,3 +104,17 @@ SELECT sensor_id, min(event_time) AS session_start, max(event_time) + INTERVAL 1
        CAST(sum(n) AS BIGINT) AS readings, sum(s) / nullif(sum(c), 0) AS avg_temp
 FROM g GROUP BY sensor_id, sid
 """
+
+STUCK_READINGS_SQL = _READINGS + """
+, d AS (SELECT sensor_id, CAST(event_time AS DATE) AS day, temperature FROM r WHERE event_time IS NOT NULL),
+per AS (SELECT sensor_id, day, count(*) AS day_readings,
+               count(*) FILTER (WHERE temperature = 999.9) AS hot,
+               count(*) FILTER (WHERE temperature = -40.0) AS cold
+        FROM d GROUP BY 1, 2),
+s AS (SELECT sensor_id, day, 999.9 AS stuck_value, hot AS stuck_readings, day_readings FROM per
+      UNION ALL
+      SELECT sensor_id, day, -40.0, cold, day_readings FROM per)
+SELECT sensor_id, day, CAST(stuck_value AS DOUBLE) AS stuck_value, CAST(stuck_readings AS BIGINT) AS stuck_readings,
+       CAST(day_readings AS BIGINT) AS day_readings, stuck_readings / day_readings AS share
+FROM s WHERE stuck_readings > 0
+"""

@@ -12,13 +12,13 @@ JOBS = [
     retail.first_last_products, retail.customer_monthly_spend, retail.customer_rfm,
     retail.cancellation_summary, retail.stock_code_sales, retail.country_sales, retail.invoice_sizes,
     retail.order_size_mix, retail.approx_distinct_customers_monthly, retail.approx_invoice_value_quantiles,
-    retail.customer_cohort_retention,
+    retail.customer_cohort_retention, retail.country_monthly_sales,
     text.line_tokens, text.content_tokens, text.word_counts, text.word_counts_by_source,
     text.word_length_distribution, text.corpus_stats, text.top_words, text.approx_unique_words,
     text.parse_count_records, text.merge_counts,
     orders.explode_products, orders.empty_orders, orders.customer_product_quantities,
     sensors.parse_sensor_readings, sensors.tumbling_stats_backfill, sensors.sliding_stats_backfill,
-    sensors.approx_sensor_median, sensors.sensor_activity_sessions,
+    sensors.approx_sensor_median, sensors.sensor_activity_sessions, sensors.stuck_sensor_readings,
 ]
 
 
