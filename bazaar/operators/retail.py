@@ -32,6 +32,18 @@ def type_retail(raw: DataFrame, fmt: str = INVOICE_TIME_FORMAT) -> DataFrame:
     })
 
 
+def duplicate_lines(raw: DataFrame) -> DataFrame:
+    """Raw lines that occur more than once, identical in every column, with their count.
+
+    NULLs compare equal here, as in grouping. Partial aggregation merges copies
+    inside each task before the shuffle.
+    """
+    return (
+        raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+
+
 def valid_sales(typed: DataFrame) -> DataFrame:
     """Lines with a customer that are not cancellations; repeats, zero prices and bad dates stay."""
     return typed.where(is_valid_sale())

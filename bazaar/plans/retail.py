@@ -35,6 +35,11 @@ def valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales(spark, data_dir)
 
 
+def invoice_line_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeats in the raw export, before any cleaning."""
+    return ops.duplicate_lines(read_table(spark, data_dir, INVOICE_LINES))
+
+
 def rejected_retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine table of removed lines with the reason, written as Parquet."""
     return parquet_output(ops.rejected_lines(typed_lines(spark, data_dir)), "rejected_retail_lines")
@@ -342,3 +347,9 @@ SELECT Country, CAST(date_trunc('month', InvoiceDateTS) AS DATE) AS month,
        CAST(round(sum(amt), 2) AS DOUBLE) AS revenue
 FROM sales GROUP BY 1, 2
 """
+
+DUPLICATE_LINES_SQL = """
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
+       CAST(count(*) AS BIGINT) AS copies
+FROM invoice_lines GROUP BY ALL HAVING count(*) > 1
+"""

@@ -7,7 +7,7 @@ import pytest
 from bazaar.plans import orders, retail, sensors, text
 
 JOBS = [
-    retail.typed_retail_lines, retail.valid_sales, retail.line_amounts, retail.customer_spend,
+    retail.typed_retail_lines, retail.valid_sales, retail.invoice_line_duplicates, retail.line_amounts, retail.customer_spend,
     retail.product_quantities, retail.top_products, retail.customer_summary, retail.days_since_last_order,
     retail.first_last_products, retail.customer_monthly_spend, retail.customer_rfm,
     retail.cancellation_summary, retail.stock_code_sales, retail.country_sales, retail.invoice_sizes,
