@@ -147,6 +147,16 @@ def latest_published(spark: SparkSession, path: str) -> DataFrame:
     return table.where(F.col("batch_id") == newest).drop("batch_id")
 
 
+def snapshot(spark: SparkSession, path: str, *order_by: str) -> DataFrame:
+    """Current rows of a stream's file table, sorted, as a batch DataFrame.
+
+    Only files committed in the sink's log are read, so a snapshot taken while
+    the stream runs never sees a half-written batch.
+    """
+    table = spark.read.parquet(path)
+    return table.orderBy(*order_by) if order_by else table
+
+
 @dataclass
 class MonitorFolders:
     """Output and checkpoint folders of the sensor monitor, one set per job run."""

@@ -151,3 +151,12 @@ def test_state_partitions_fixed_in_checkpoint(spark, drop):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     offsets = open(os.path.join(local(f"{root}/checkpoint"), "offsets", "0")).read()
     assert '"spark.sql.shuffle.partitions":"3"' in offsets
+
+
+def test_snapshot_reads_committed_rows_sorted(spark, drop):
+    root = fresh_dir(spark, "snapshot")
+    query = streams.start_sliding_stats(spark, drop, f"{root}/table", f"{root}/checkpoint")
+    query.awaitTermination()
+    rows = streams.snapshot(spark, f"{root}/table", "start", "sensor_id").collect()
+    assert [(r.start, r.sensor_id) for r in rows] == [
+        (t("09:55:00"), "S1"), (t("10:00:00"), "S1"), (t("10:00:00"), "S2")]
