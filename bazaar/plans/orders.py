@@ -16,6 +16,7 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product element, kept as a struct."""
     return ops.explode_products(documents(spark, data_dir))
 
 
@@ -25,6 +26,7 @@ def flatten_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def empty_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without products, with the reason."""
     return ops.empty_orders(documents(spark, data_dir))
 
 
@@ -35,10 +37,12 @@ def order_product_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_product_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity per customer name and product, in long form."""
     return ops.customer_product_quantities(ops.order_lines(documents(spark, data_dir)))
 
 
 def order_quantity_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer × product quantity table with a Total column."""
     return ops.quantity_pivot(ops.order_lines(documents(spark, data_dir)))
 
 

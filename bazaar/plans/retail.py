@@ -28,10 +28,12 @@ def sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every invoice line typed: int quantity and customer, double price, parsed time."""
     return typed_lines(spark, data_dir)
 
 
 def valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines with a customer that are not cancellations."""
     return sales(spark, data_dir)
 
 
@@ -46,22 +48,27 @@ def rejected_retail_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid lines with their exact and cent-rounded amounts."""
     return ops.with_line_amounts(sales(spark, data_dir))
 
 
 def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend per customer, with lines rounded first and exact."""
     return ops.customer_spend(sales(spark, data_dir))
 
 
 def product_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity bought per customer and stock code."""
     return ops.product_quantities(sales(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's most-bought stock codes, ties kept."""
     return ops.top_products(sales(spark, data_dir))
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, spend, average order value and top products per customer."""
     return ops.customer_summary(sales(spark, data_dir))
 
 
@@ -76,46 +83,57 @@ def retail_purchase_history_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def days_since_last_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer order time: sequence number, previous time and days between."""
     return ops.order_times(sales(spark, data_dir))
 
 
 def first_last_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's first and last stock code by invoice time."""
     return ops.first_last_products(sales(spark, data_dir))
 
 
 def customer_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices and cent-rounded spend per customer and calendar month."""
     return ops.customer_monthly_spend(sales(spark, data_dir))
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary profile per customer."""
     return ops.customer_rfm(sales(spark, data_dir))
 
 
 def cancellation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled invoices, quantity and amount per customer."""
     return ops.cancellation_summary(typed_lines(spark, data_dir))
 
 
 def stock_code_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantity, invoices, customers and revenue per stock code."""
     return ops.stock_code_sales(sales(spark, data_dir))
 
 
 def country_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices, customers and revenue per customer country."""
     return ops.country_sales(sales(spark, data_dir))
 
 
 def country_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices, customers and revenue per country and calendar month."""
     return ops.country_monthly_sales(sales(spark, data_dir))
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per calendar month."""
     return ops.monthly_customer_estimates(sales(spark, data_dir))
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers per first-purchase cohort and month since."""
     return ops.cohort_retention(sales(spark, data_dir))
 
 
 def invoice_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each invoice's exact amount and its size label."""
     return seg.sized_invoices(sales(spark, data_dir))
 
 
@@ -125,6 +143,7 @@ def invoice_size_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_size_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of invoices of each size per customer."""
     return seg.order_size_mix(sales(spark, data_dir))
 
 
@@ -135,6 +154,7 @@ def loyalty_tier_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_invoice_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile invoice amount."""
     return seg.invoice_value_quantiles(sales(spark, data_dir))
 
 

@@ -15,6 +15,7 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with its typed UTC event time."""
     return readings(spark, data_dir)
 
 
@@ -44,6 +45,7 @@ def stuck_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_sensor_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median temperature and exact count per sensor."""
     return ops.median_estimates(readings(spark, data_dir))
 
 

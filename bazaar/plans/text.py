@@ -16,6 +16,7 @@ from ._io import counts_output, csv_output
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus lines."""
     return read_table(spark, data_dir, TEXT_LINES)
 
 
@@ -25,38 +26,47 @@ def count_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per token occurrence with its position; stop words kept."""
     return ops.line_tokens(corpus(spark, data_dir))
 
 
 def content_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per non-stop token occurrence with its original position."""
     return ops.content_tokens(corpus(spark, data_dir))
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each non-stop word."""
     return ops.word_counts(corpus(spark, data_dir))
 
 
 def word_counts_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each non-stop word per source file."""
     return ops.word_counts_by(corpus(spark, data_dir), "source")
 
 
 def word_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-stop token occurrences per token length."""
     return ops.token_length_distribution(corpus(spark, data_dir))
 
 
 def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total and distinct non-stop words."""
     return ops.corpus_stats(word_counts(spark, data_dir))
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent non-stop words, ties by word."""
     return ops.top_words(word_counts(spark, data_dir), 20)
 
 
 def approx_unique_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct non-stop words."""
     return ops.unique_word_estimate(corpus(spark, data_dir))
 
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated 20 most frequent non-stop words with estimated counts."""
     return ops.approx_top_words(corpus(spark, data_dir), 20)
 
 
@@ -66,10 +76,12 @@ def text_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_count_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid records of the count files, repeats kept."""
     return count_records(spark, data_dir)
 
 
 def merge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total count per key over all count files."""
     return ops.merge_counts(count_records(spark, data_dir))
 
 
