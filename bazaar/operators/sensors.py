@@ -205,3 +205,18 @@ def stuck_readings(readings: DataFrame, stuck_values=STUCK_VALUES) -> DataFrame:
         .where(F.col("stuck_readings") > 0)
         .withColumn("share", F.col("stuck_readings") / F.col("day_readings"))
     )
+
+
+def hourly_profile(readings: DataFrame) -> DataFrame:
+    """Mean, minimum and maximum temperature and reading count per sensor and UTC hour of day.
+
+    The hour comes from the epoch time, so it does not depend on the session's
+    time zone. Readings without a time are left out.
+    """
+    hour = (F.floor(F.unix_micros("event_time") / F.lit(3_600_000_000)) % 24).cast("int")
+    return (
+        readings.where(F.col("event_time").isNotNull())
+        .groupBy("sensor_id", hour.alias("hour"))
+        .agg(F.avg("temperature").alias("avg_temp"), F.min("temperature").alias("min_temp"),
+             F.max("temperature").alias("max_temp"), F.count(F.lit(1)).alias("readings"))
+    )

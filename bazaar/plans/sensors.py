@@ -44,6 +44,11 @@ def stuck_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.stuck_readings(readings(spark, data_dir))
 
 
+def sensor_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature profile per sensor and UTC hour of day over the whole history."""
+    return ops.hourly_profile(readings(spark, data_dir))
+
+
 def approx_sensor_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median temperature and exact count per sensor."""
     return ops.median_estimates(readings(spark, data_dir))
@@ -120,3 +125,9 @@ SELECT sensor_id, day, CAST(stuck_value AS DOUBLE) AS stuck_value, CAST(stuck_re
        CAST(day_readings AS BIGINT) AS day_readings, stuck_readings / day_readings AS share
 FROM s WHERE stuck_readings > 0
 """
+
+HOURLY_PROFILE_SQL = _READINGS + """
+SELECT sensor_id, CAST(hour(event_time) AS INTEGER) AS hour, avg(temperature) AS avg_temp,
+       min(temperature) AS min_temp, max(temperature) AS max_temp, CAST(count(*) AS BIGINT) AS readings
+FROM r WHERE event_time IS NOT NULL GROUP BY 1, 2
+"""

@@ -19,6 +19,7 @@ JOBS = [
     orders.explode_products, orders.empty_orders, orders.customer_product_quantities,
     sensors.parse_sensor_readings, sensors.tumbling_stats_backfill, sensors.sliding_stats_backfill,
     sensors.approx_sensor_median, sensors.sensor_activity_sessions, sensors.stuck_sensor_readings,
+    sensors.sensor_hourly_profile,
 ]
 
 
