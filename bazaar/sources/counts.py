@@ -31,8 +31,11 @@ def read_counts(spark: SparkSession, path: str, sep: str = SEPARATOR,
 
 
 def write_counts(df: DataFrame, path: str, key: str = "word", count: str = "count",
-                 sep: str = SEPARATOR, mode: str = "overwrite") -> None:
-    """Write ``key<TAB>count`` lines, one per row, as headerless text part files."""
+                 sep: str = SEPARATOR, mode: str = "errorifexists") -> None:
+    """Write ``key<TAB>count`` lines, one per row, as headerless text part files.
+
+    An existing folder is an error unless ``mode`` says otherwise.
+    """
     (
         df.select(record_line(key, count, sep).alias("value"))
         .write.mode(mode)

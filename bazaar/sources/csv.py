@@ -27,9 +27,12 @@ _WRITE = {**_COMMON, "nullValue": "", "emptyValue": '""'}
 _READ = {**_COMMON, "nullValue": "\u0000", "emptyValue": "", "multiLine": "true"}
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:
     """Write ``df`` as headed CSV part files to the folder ``path``.
 
+    An existing folder is an error unless ``mode`` says otherwise; the jobs
+    write to fresh folders of their own and replace them with ``overwrite``.
+
     ``single_file`` funnels the last stage through one task; use it only for
     small reports.
     """
