@@ -13,16 +13,21 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 8 << 20
 
 
+def cut(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that the sizes of a slice's rows add up to about ``limit``; a larger row is a slice of its own."""
+    ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(False).astype(np.int64))
+    start = 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that one slice holds about ``limit`` bytes of text; a longer text is a slice of its own."""
+    """Batches cut into slices of about ``limit`` bytes of text."""
     for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(False).astype(np.int64))
-        start = 0
-        while start < batch.num_rows:
-            before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
-            yield batch.slice(start, stop - start)
-            start = stop
+        yield from cut(batch, pc.binary_length(batch[text]), limit)
 
 
 def add_columns(

@@ -18,13 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from .batches import text_slices
+from .batches import cut, text_slices
 from .token_counts import SPACE, pre_tokens, processor, read_model
 
 #: No piece crosses this many characters from its word's start, so path weights stay in range and long strings cost no more.
 STRETCH = 32
 LOW = 160
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 3 << 20
+SLICE_PIECES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -220,7 +221,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, pieces: str = "pieces") -
         letters = np.frombuffer(b"".join(spelled), np.uint8)
         lengths = np.array([len(x) for x in spelled])
         begins = np.cumsum(lengths) - lengths
-        for batch in batches:
+        for batch in (part for whole in batches for part in cut(whole, pc.list_value_length(whole[pieces]), SLICE_PIECES)):
             lists = batch[pieces]
             ids, sizes = lists.flatten().to_numpy(), pc.fill_null(pc.list_value_length(lists), 0).to_numpy(False)
             ends = np.concatenate([[0], np.cumsum(lengths[ids])])

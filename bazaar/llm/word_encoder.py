@@ -14,11 +14,15 @@ from .batches import words_of
 #: The tokenizer always cuts such a word between the two.
 LETTERS_THEN_MARKS = r"^(?P<letters>[a-zß-öø-ÿα-ωа-я]+)(?P<marks>[!-&(-/:-@\[-`{-~]*)$"
 
+#: The characters by which byte-level vocabularies spell bytes: printable ones stand for themselves, the others follow 255.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+SPELLING = {byte: 256 + at for at, byte in enumerate(sorted(set(range(256)) - PRINTABLE))}
+
 
 class WordEncoder:
     """Encodes texts word by word through the tokenizers library and remembers up to ``kept`` words.
 
-    Right for tokenizers that drop white space and never join characters across it.
+    Right for byte-level tokenizers that lower-case, drop white space and never join characters across it.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int, kept: int = 400_000):
@@ -33,11 +37,18 @@ class WordEncoder:
         self.known = {"": 0}
         self.ids, self.lengths = [np.array([self.end_id], np.uint32)], [np.array([0, 1])]
 
-    def entries(self, parts: list[str]) -> np.ndarray:
-        """Entry number of each part; parts not seen before go through the tokenizer."""
+    def entries(self, parts: list[str], letters: bool) -> np.ndarray:
+        """Entry number of each part; parts not seen before go through the tokenizer.
+
+        Parts of common lower-case letters need no normalising or splitting, and go straight to its model.
+        """
         new = [x for x in parts if x not in self.known]
         if new:
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            if letters:
+                merge = self.tokenizer.model.tokenize
+                found = [[y.id for y in merge(x.encode().decode("latin-1").translate(SPELLING))] for x in new]
+            else:
+                found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             start = len(self.known) + 1
             self.known.update(zip(new, range(start, start + len(new))))
             self.lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
@@ -50,18 +61,19 @@ class WordEncoder:
             self.forget()
         codes, words, starts = words_of(texts)
         split = pc.extract_regex(pc.ascii_lower(words), LETTERS_THEN_MARKS)
-        first = pc.if_else(split.is_valid(), pc.struct_field(split, "letters"), words).dictionary_encode()
-        rest = pc.fill_null(pc.struct_field(split, "marks"), "").dictionary_encode()
-        pair = np.empty((len(words), 2), np.int64)
-        for column, part in enumerate((first, rest)):
-            pair[:, column] = self.entries(part.dictionary.to_pylist())[part.indices.to_numpy(False)]
-        sequence = np.insert(pair[codes].ravel(), 2 * starts[1:], 1)
+        known = split.is_valid()
+        parts = [pc.if_else(known, "", words), *(pc.fill_null(pc.struct_field(split, name), "") for name in ("letters", "marks"))]
+        of_word = np.empty((len(words), 3), np.int64)
+        for column, part in enumerate(parts):
+            part = part.dictionary_encode()
+            of_word[:, column] = self.entries(part.dictionary.to_pylist(), column == 1)[part.indices.to_numpy(False)]
+        sequence = np.insert(of_word[codes].ravel(), 3 * starts[1:], 1)
         self.ids, self.lengths = [np.concatenate(self.ids)], [np.concatenate(self.lengths)]
         lengths = self.lengths[0][sequence]
         begins = (np.cumsum(self.lengths[0]) - self.lengths[0])[sequence]
         ends = np.cumsum(lengths)
         ids = self.ids[0][np.repeat(begins - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
-        upto = np.concatenate([[0], ends])[2 * starts + np.arange(len(starts))]
+        upto = np.concatenate([[0], ends])[3 * starts + np.arange(len(starts))]
         return ids, np.diff(upto)
 
 
