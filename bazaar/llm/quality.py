@@ -101,7 +101,7 @@ def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_i
 def log_gamma(x: Column) -> Column:
     """Logarithm of the gamma function for x >= 1, by Stirling's series from x + 7 on."""
     y = x + 7
-    series = (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y)
+    series = (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * F.pow(y, 3)) + 1 / (1260 * F.pow(y, 5))
     return series - sum((F.log(x + n) for n in range(1, 7)), F.log(x))
 
 

@@ -24,6 +24,8 @@ from .token_counts import SPACE, pre_tokens, processor, read_model
 #: No piece crosses this many characters from its word's start, so path weights stay in range and long strings cost no more.
 STRETCH = 32
 LOW = 160
+#: Shares of pieces are whole numbers of this, so that sums don't depend on what else is in a slice.
+PARTS = 1 << 30
 SLICE_BYTES = 3 << 20
 SLICE_PIECES = 1 << 20
 
@@ -123,7 +125,7 @@ class SampledPaths:
                 break
         begin, size, piece = (np.concatenate(x).astype(np.int32) for x in (begins, sizes, pieces))
         step = begin + size - 1  # last character of the edge
-        order = np.argsort((place % STRETCH * len(joined))[step] + step)
+        order = np.argsort(((place % STRETCH * len(joined))[step] + step) * (STRETCH + 1) + size)
         begin, piece, step = begin[order], piece[order], step[order]
         weight = np.append(table.weights, 1.0)[np.minimum(piece, len(table.weights))]
         total = np.ones(len(joined) + 1)  # of all paths to a position; where a stretch begins, 1
@@ -141,7 +143,7 @@ class SampledPaths:
         self.last = np.zeros(len(joined) + 1, np.int64)
         self.last[step[heads] + 1] = np.append(heads[1:], len(step)) - 1
         self.begin, self.piece = begin, piece
-        self.upto = np.cumsum(weight / total[step + 1])
+        self.upto = np.cumsum((weight / total[step + 1] * PARTS).astype(np.int64))
 
     def sample(self, words: np.ndarray, seeds: np.ndarray, counters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of each word occurrence in a row, drawn from the end backwards, and how many each has."""
@@ -150,8 +152,8 @@ class SampledPaths:
         counts = np.zeros(len(words), np.int64)
         while len(left):
             first, last = self.first[position], self.last[position]
-            below = np.where(first > 0, self.upto[first - 1], 0.0)
-            chance = uniform(seeds[left], counters[left] * 4096 + counts[left])
+            below = np.where(first > 0, self.upto[first - 1], 0)
+            chance = (uniform(seeds[left], counters[left] * 4096 + counts[left]) * PARTS).astype(np.int64)
             edge = np.where(first == last, first, np.clip(np.searchsorted(self.upto, below + chance, "right"), first, last))
             taken.append(left)
             drawn.append(self.piece[edge])
