@@ -18,7 +18,7 @@ COUNT_PATTERN = "^ *[+-]?[0-9]+ *$"
 def record_parts(value: str | Column, sep: str = SEPARATOR) -> tuple[Column, Column]:
     """(key, count) of a record line; count is NULL when the line is malformed."""
     v = F.col(value) if isinstance(value, str) else value
-    parts = F.split(v, sep, 2)
+    parts = F.split(v, rf"\Q{sep}\E", 2)
     has_sep = F.size(parts) == 2
     raw = F.get(parts, 1)
     key = F.when(has_sep, F.get(parts, 0))

@@ -22,9 +22,9 @@ QUANTITY_TYPE = DecimalType(10, 0)
 
 
 def invoice_time(col: str | Column = "InvoiceDate", fmt: str = INVOICE_TIME_FORMAT) -> Column:
-    """Parse trimmed invoice-time text; NULL when it does not match ``fmt``."""
+    """Parse trimmed invoice-time text; NULL when it does not match ``fmt``. A timestamp column stays as it is."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_to_timestamp(F.trim(c), F.lit(fmt))
+    return F.when(F.typeof(c) == "timestamp", c.try_cast("timestamp")).otherwise(F.try_to_timestamp(F.trim(c.cast("string")), F.lit(fmt)))
 
 
 def whole_int(col: str | Column) -> Column:

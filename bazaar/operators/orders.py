@@ -74,41 +74,24 @@ def customer_product_quantities(lines: DataFrame) -> DataFrame:
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity"))
 
 
-def pivot_values(lines: DataFrame, column: str = "product_id", max_values: int = 1000) -> list:
-    """Distinct values of ``column`` in Spark's pivot order, refusing more than ``max_values``.
-
-    Only the distinct values travel to the driver, and at most ``max_values + 1``.
-    """
-    found = [r[0] for r in lines.select(column).distinct().limit(max_values + 1).collect()]
-    if len(found) > max_values:
-        raise ValueError(f"more than {max_values} distinct {column} values; pass values explicitly")
-    return sorted(found, key=lambda v: (v is not None, v if v is not None else ""))
-
-
-def _column_name(value) -> str:
-    return "null" if value is None else str(value)
-
-
 def quantity_pivot(lines: DataFrame, values: list | None = None, row_key: str = "Customer_name",
                    column: str = "product_id", total: str = "Total") -> DataFrame:
     """Customer × product quantity table, gaps as 0, plus a ``Total`` column.
 
     Column names must stay distinct from each other (ignoring case), from the
     row key and from the total column, or lookups by name would be ambiguous.
+    Without ``values`` Spark finds the columns itself, up to
+    ``spark.sql.pivotMaxValues`` of them.
     """
-    if values is None:
-        values = pivot_values(lines, column)
-    names = [_column_name(v) for v in values]
+    table = lines.groupBy(row_key).pivot(column, values).agg(F.sum("quantity"))
+    names = table.columns[1:]
     lowered = [n.lower() for n in names]
     if len(set(lowered)) != len(lowered):
         raise ValueError("pivot values collide when case is ignored")
     if total.lower() in lowered or row_key.lower() in lowered:
         raise ValueError(f"a pivot value equals the column name {total!r} or {row_key!r}")
-    table = lines.groupBy(row_key).pivot(column, values).agg(F.sum("quantity"))
     quoted = [F.col("`" + n.replace("`", "``") + "`") for n in names]
     filled = [F.coalesce(c, F.lit(0)).cast("bigint").alias(n) for c, n in zip(quoted, names)]
     table = table.select(row_key, *filled)
-    row_total = F.lit(0).cast("bigint")
-    for c in quoted:
-        row_total = row_total + c
+    row_total = F.aggregate(F.array(*quoted), F.lit(0).cast("bigint"), lambda so_far, c: so_far + c)
     return table.withColumn(total, row_total)

@@ -137,7 +137,7 @@ def customer_summary(sales: DataFrame) -> DataFrame:
             F.col("StockCode").alias("top_product"),
             F.col("num_purchase").alias("most_purchased_item_count"),
             F.col("_spent").cast("double").alias("total_spent"),
-            to_money(F.col("_spent") / F.col("num_orders")).alias("avg_order_value"),
+            to_money(F.col("_spent").cast("decimal(24,2)") / F.col("num_orders").cast("decimal(12,0)")).alias("avg_order_value"),
         )
     )
 

@@ -7,11 +7,8 @@ word costs one partial row per task rather than one row per occurrence.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..functions.text import STOP_WORDS, TOKEN_PATTERN, is_content_word, tokens
 
@@ -47,15 +44,15 @@ def word_counts_by(lines: DataFrame, key: str, text_col: str = "value") -> DataF
 
 
 def merge_counts(counts: DataFrame, key: str = "word", count: str = "count") -> DataFrame:
-    """Sum partial counts per key; merging a merged result again changes nothing."""
-    return counts.groupBy(key).agg(F.sum(count).cast("bigint").alias("count"))
+    """Sum partial counts per key; merging a merged result again changes nothing. A total beyond 64 bits is NULL."""
+    return counts.groupBy(key).agg(F.sum(F.col(count).cast("decimal(20,0)")).try_cast("bigint").alias("count"))
 
 
 def length_distribution(counts: DataFrame, key: str = "word", count: str = "count") -> DataFrame:
     """Occurrences (not distinct keys) per key length in characters."""
     return (
         counts.groupBy(F.char_length(key).alias("length"))
-        .agg(F.sum(count).cast("bigint").alias("count"))
+        .agg(F.sum(F.col(count).cast("decimal(20,0)")).try_cast("bigint").alias("count"))
     )
 
 
@@ -105,44 +102,13 @@ def unique_word_estimate(lines: DataFrame, text_col: str = "value", rsd: float =
         F.approx_count_distinct("word", rsd).alias("unique_words_estimate"))
 
 
-_SUMMARY_SCHEMA = StructType([StructField("word", StringType()), StructField("weight", LongType())])
-
-
-def _frequent_summary(capacity: int):
-    """Per-task Misra–Gries summary of the words of one partition.
-
-    Each task counts its own words, keeps the ``capacity`` most frequent and
-    subtracts the (capacity+1)-th count from them. Summed over tasks, every
-    estimate undercounts its word by at most N / (capacity + 1).
-    """
-
-    def summarise(batches):
-        counts: dict[str, int] = {}
-        for batch in batches:
-            for w, c in batch["word"].value_counts().items():
-                counts[w] = counts.get(w, 0) + int(c)
-        series = pd.Series(counts, dtype=np.int64).sort_values(ascending=False, kind="stable")
-        cut = int(series.iloc[capacity]) if len(series) > capacity else 0
-        kept = series.iloc[:capacity] - cut
-        kept = kept[kept > 0]
-        yield pd.DataFrame({"word": pd.Series(list(kept.index), dtype=object),
-                            "weight": kept.to_numpy(dtype=np.int64)})
-
-    return summarise
-
-
-def approx_top_words(lines: DataFrame, k: int = 20, capacity: int = 4096,
-                     text_col: str = "value") -> DataFrame:
+def approx_top_words(lines: DataFrame, k: int = 20, max_tracked: int = 65_536, text_col: str = "value") -> DataFrame:
     """Approximate ``k`` most frequent non-stop words with approximate counts.
 
-    Each task reduces its words to a Misra–Gries summary of ``capacity``
-    counters (Arrow batches in, one small frame out), so the shuffle carries at
-    most ``capacity`` rows per task whatever the input size. Counts are
-    underestimated by at most N / (capacity + 1).
+    Each task keeps a frequent-items sketch of at most ``max_tracked`` words, so the
+    shuffle carries one small sketch per task whatever the input size.
     """
-    summaries = words(lines, text_col).select("word").mapInPandas(
-        _frequent_summary(capacity), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("word").agg(F.sum("weight").alias("count_estimate"))
-    ordered = merged.orderBy(F.col("count_estimate").desc(), F.col("word")).limit(k)
+    top = words(lines, text_col).agg(F.expr(f"approx_top_k(word, {int(k)}, {int(max_tracked)})").alias("top"))
+    listed = top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").alias("count_estimate"))
     rank = Window.orderBy(F.col("count_estimate").desc(), F.col("word"))
-    return ordered.select(F.row_number().over(rank).alias("rank"), "word", "count_estimate")
+    return listed.select(F.row_number().over(rank).alias("rank"), "word", "count_estimate")

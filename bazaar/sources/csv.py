@@ -24,7 +24,7 @@ _WRITE = {**_COMMON, "nullValue": "", "emptyValue": '""'}
 # Reading: only an unquoted empty field is NULL. The parser already reports it as
 # NULL, so the null marker is set to a lone NUL character, which leaves quoted
 # empty fields as empty strings.
-_READ = {**_COMMON, "nullValue": "\u0000", "emptyValue": "", "multiLine": "true"}
+_READ = {**_COMMON, "nullValue": "\u0000", "emptyValue": ""}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:
@@ -40,9 +40,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file
     out.write.mode(mode).options(**_WRITE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read headed CSV with a declared schema (or inferred when none is given)."""
-    reader = spark.read.options(**_READ)
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True) -> DataFrame:
+    """Read headed CSV with a declared schema (or inferred when none is given).
+
+    ``multi_line`` is needed where text holds line breaks, and reads each file in one task. Turn it
+    off to let several tasks share a large file.
+    """
+    reader = spark.read.options(**_READ, multiLine=multi_line)
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:

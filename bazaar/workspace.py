@@ -47,3 +47,19 @@ def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
     path = fresh_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+class Copies:
+    """Lineage cuts of an iterative job: each new copy replaces the one before it."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark, self.label, self.path = spark, label, None
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write ``df``, delete the copy that it was made from, and read the new one."""
+        last, self.path = self.path, fresh_dir(self.spark, self.label)
+        df.write.parquet(self.path)
+        if last:
+            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(last)
+            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        return self.spark.read.parquet(self.path)

@@ -73,11 +73,11 @@ def test_count_files_round_trip(spark):
 def test_approx_top_words_bound(spark):
     texts = ["alpha beta gamma"] * 50 + ["beta gamma"] * 30 + ["gamma delta"] * 20 + [f"w{i}" for i in range(300)]
     lines = lines_df(spark, texts).repartition(7)
-    got = {r.word: r.count_estimate for r in text_ops.approx_top_words(lines, 3, capacity=8).collect()}
+    got = {r.word: r.count_estimate for r in text_ops.approx_top_words(lines, 3, max_tracked=128).collect()}
     assert set(got) == {"gamma", "beta", "alpha"}
     n = 50 * 3 + 30 * 2 + 20 * 2 + 300
     exact = {"gamma": 100, "beta": 80, "alpha": 50}
-    assert all(0 <= exact[w] - c <= n / 9 for w, c in got.items())
+    assert all(0 <= exact[w] - c <= n / 32 for w, c in got.items())
 
 
 # Made-up invoice lines: a cancellation, a guest sale, prices on the size and tier boundaries.

@@ -39,11 +39,11 @@ def test_approx_top_words_within_bounds(spark, small):
     exact = {r.word: r["count"] for r in text.word_counts(spark, small).collect()}
     n = sum(exact.values())
     twentieth = sorted(exact.values(), reverse=True)[19]
-    got = text_ops.approx_top_words(text.corpus(spark, small).repartition(5), 20, capacity=64).collect()
+    got = text_ops.approx_top_words(text.corpus(spark, small).repartition(5), 20, max_tracked=1024).collect()
     assert len(got) == 20
     for r in got:
-        assert 0 <= exact[r.word] - r.count_estimate <= n / 65
-        assert exact[r.word] >= twentieth - n / 65
+        assert 0 <= exact[r.word] - r.count_estimate <= n / 256
+        assert exact[r.word] >= twentieth - n / 256
 
 
 def test_pivot_totals_match_long_form(spark, small):
