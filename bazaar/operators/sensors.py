@@ -31,26 +31,39 @@ def window_column(size: str, slide: str | None = None, ts: str = "event_time"):
     return F.window(ts, size) if slide is None else F.window(ts, size, slide)
 
 
-def tumbling_stats(readings: DataFrame, size: str = TUMBLING) -> DataFrame:
-    """Average temperature and reading count per window, across all sensors."""
+def tumbling_averages(windows: DataFrame) -> DataFrame:
+    """Average temperature and reading count per ``window``, across all sensors."""
     return (
-        readings.where(F.col("event_time").isNotNull())
-        .groupBy(window_column(size).alias("window"))
+        windows.groupBy("window")
         .agg(F.avg("temperature").alias("avg_temp_5min"), F.count(F.lit(1)).alias("count_5min"))
         .select("window.start", "window.end", "avg_temp_5min", "count_5min")
     )
 
 
-def sliding_stats(readings: DataFrame, size: str = SLIDING_SIZE, slide: str = SLIDING_STEP) -> DataFrame:
-    """Maximum temperature and reading count per sensor and sliding window."""
+def sliding_maxima(windows: DataFrame) -> DataFrame:
+    """Maximum temperature and reading count per sensor and ``window``."""
     return (
-        readings.where(F.col("event_time").isNotNull())
-        .groupBy("sensor_id", window_column(size, slide).alias("window"))
+        windows.groupBy("sensor_id", "window")
         .agg(F.max("temperature").alias("max_temp_10min"), F.count(F.lit(1)).alias("count_10min"))
         .select("window.start", "window.end", "sensor_id", "max_temp_10min", "count_10min")
     )
 
 
+def _placed(readings: DataFrame, size: str, slide: str | None = None) -> DataFrame:
+    """Readings with a time, once for each of their windows."""
+    return readings.where(F.col("event_time").isNotNull()).select("*", window_column(size, slide).alias("window"))
+
+
+def tumbling_stats(readings: DataFrame, size: str = TUMBLING) -> DataFrame:
+    """Average temperature and reading count per tumbling window."""
+    return tumbling_averages(_placed(readings, size))
+
+
+def sliding_stats(readings: DataFrame, size: str = SLIDING_SIZE, slide: str = SLIDING_STEP) -> DataFrame:
+    """Maximum temperature and reading count per sensor and sliding window."""
+    return sliding_maxima(_placed(readings, size, slide))
+
+
 def file_watermarks(readings: DataFrame, delay: str = WATERMARK_DELAY, block: int = 4096) -> DataFrame:
     """Watermark in force for each arrival file: latest event time of earlier files minus ``delay``.
 
@@ -80,12 +93,7 @@ def final_watermark(readings: DataFrame, delay: str = WATERMARK_DELAY):
 
 def _counted(readings: DataFrame, size: str, slide: str | None, delay: str) -> DataFrame:
     """Readings with their window(s) and whether each window still counted them on arrival."""
-    marks = file_watermarks(readings, delay)
-    placed = (
-        readings.where(F.col("event_time").isNotNull())
-        .join(marks, "file_no", "left")
-        .select("*", window_column(size, slide).alias("window"))
-    )
+    placed = _placed(readings.join(file_watermarks(readings, delay), "file_no", "left"), size, slide)
     on_time = F.col("watermark").isNull() | (F.col("window.end") > F.col("watermark"))
     return placed.withColumn("counted", on_time)
 
@@ -103,26 +111,14 @@ def late_readings(readings: DataFrame, size: str = TUMBLING, delay: str = WATERM
 def replay_tumbling_stats(readings: DataFrame, size: str = TUMBLING, delay: str = WATERMARK_DELAY) -> DataFrame:
     """What the append-mode tumbling stream writes, computed as one batch job."""
     counted = _counted(readings, size, None, delay).where("counted")
-    closed = F.col("window.end") <= final_watermark(readings, delay)
-    return (
-        counted.groupBy("window")
-        .agg(F.avg("temperature").alias("avg_temp_5min"), F.count(F.lit(1)).alias("count_5min"))
-        .where(closed)
-        .select("window.start", "window.end", "avg_temp_5min", "count_5min")
-    )
+    return tumbling_averages(counted).where(F.col("end") <= final_watermark(readings, delay))
 
 
 def replay_sliding_stats(readings: DataFrame, size: str = SLIDING_SIZE, slide: str = SLIDING_STEP,
                          delay: str = WATERMARK_DELAY) -> DataFrame:
     """What the append-mode sliding stream writes, computed as one batch job."""
     counted = _counted(readings, size, slide, delay).where("counted")
-    closed = F.col("window.end") <= final_watermark(readings, delay)
-    return (
-        counted.groupBy("sensor_id", "window")
-        .agg(F.max("temperature").alias("max_temp_10min"), F.count(F.lit(1)).alias("count_10min"))
-        .where(closed)
-        .select("window.start", "window.end", "sensor_id", "max_temp_10min", "count_10min")
-    )
+    return sliding_maxima(counted).where(F.col("end") <= final_watermark(readings, delay))
 
 
 def running_stats(readings: DataFrame) -> DataFrame:

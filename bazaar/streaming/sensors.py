@@ -1,26 +1,25 @@
 """Streaming temperature monitors over a folder of arriving JSON reading files.
 
-Each job reads the folder as a stream, one file per micro-batch, so every file
-is judged against the watermark left by all earlier files. Windowed results are
-appended to Parquet file tables once the watermark passes their end; running
-totals are republished in full after every batch. All progress lives in
-checkpoint folders, so a stopped job restarted on the same folders resumes
-where it stopped and writes each window exactly once.
-
-A drain-and-stop run (no trigger given) ends with an extra batch that emits
-the windows its final watermark closed. A run restarted when no new file has
-arrived has no batch to run, so such windows wait for the next file.
-
-Late readings are filtered with the watermark of the batch they arrive in.
-Spark's default since multiple stateful operators were allowed is the previous
-batch's watermark; these jobs run a single stateful operator each, so they ask
-for the current one.
+A reading counts in a window only if the window ends after the watermark of the
+reading's file: the latest event time of all earlier files minus the delay. A
+job that drains the folder takes many files per batch, so it works out every
+file's watermark before it starts and judges each reading by its own. A job that
+waits for files takes them one by one.
+
+Windowed results are appended to Parquet file tables once the watermark passes
+their end; running totals are republished in full after every batch. All
+progress lives in checkpoint folders, so a stopped job restarted on the same
+folders resumes where it stopped and writes each window exactly once. Each start
+also drops a blank file into a folder of the job's own, beside its checkpoint.
+That gives a restarted job a batch to run, which writes the windows that had
+closed before it stopped, even if no reading has come since.
 """
 
 from __future__ import annotations
 
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +27,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.events import event_time
 from ..operators import sensors as batch
-from ..sources.sensors import READING_SCHEMA, read_sensor_stream
+from ..sources.sensors import READING_SCHEMA, read_sensor_files, read_sensor_stream
+from ..workspace import cut_lineage, finished_parts, remove_folder
 
+# Files per batch of a job that drains the folder.
+DRAINED_FILES = 64
 _LATE_FILTER_CONF = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
@@ -43,37 +45,20 @@ def running_stats(readings: DataFrame) -> DataFrame:
     return batch.running_stats(readings)
 
 
-def tumbling_stats(readings: DataFrame, size: str = batch.TUMBLING) -> DataFrame:
-    """Average and count per event-time window over all sensors (append mode)."""
-    return (
-        readings.groupBy(F.window("event_time", size).alias("window"))
-        .agg(F.avg("temperature").alias("avg_temp_5min"), F.count(F.lit(1)).alias("count_5min"))
-        .select("window.start", "window.end", "avg_temp_5min", "count_5min")
-    )
-
-
-def sliding_stats(readings: DataFrame, size: str = batch.SLIDING_SIZE,
-                  slide: str = batch.SLIDING_STEP) -> DataFrame:
-    """Maximum and count per sensor over sliding windows (append mode)."""
-    return (
-        readings.groupBy("sensor_id", F.window("event_time", size, slide).alias("window"))
-        .agg(F.max("temperature").alias("max_temp_10min"), F.count(F.lit(1)).alias("count_10min"))
-        .select("window.start", "window.end", "sensor_id", "max_temp_10min", "count_10min")
-    )
+def files_on_arrival(spark: SparkSession, drop_dir: str, delay: str = batch.WATERMARK_DELAY) -> tuple[DataFrame, datetime | None]:
+    """Watermark (null for none yet) of each file that is in the folder now, and the one that a file after them has at least."""
+    readings = read_sensor_files(spark, drop_dir).withColumn("event_time", event_time("timestamp"))
+    marks = cut_lineage(batch.file_watermarks(readings, delay), "watermarks")
+    last = readings.agg((F.max("event_time") - F.expr(f"INTERVAL {delay}")).alias("watermark")).first()["watermark"]
+    return marks.select("file_no", "watermark", F.lit(True).alias("known")), last
 
 
-def distinct_readings(readings: DataFrame) -> DataFrame:
-    """Drop resent readings: each (sensor, event time, temperature) is emitted once, ever.
-
-    Copies may arrive in any later file, so the key state is kept without a
-    watermark; a large deployment should use the RocksDB state store.
-    """
-    return (
-        readings.withColumn("event_time", event_time("timestamp"))
-        .where(F.col("event_time").isNotNull())
-        .dropDuplicates(["sensor_id", "event_time", "temperature"])
-        .select("sensor_id", "event_time", "temperature", F.col("file_no").alias("first_file_no"))
-    )
+def counted_windows(readings: DataFrame, marks: DataFrame, last: datetime | None, size: str, slide: str | None = None) -> DataFrame:
+    """Readings in each of their windows that was still open when their file arrived."""
+    watermark = F.when(F.col("known"), F.col("watermark")).otherwise(F.lit(last).cast("timestamp"))
+    placed = readings.join(marks, "file_no", "left").select(
+        "sensor_id", "temperature", watermark.alias("watermark"), F.window("event_time", size, slide).alias("window"))
+    return placed.where(F.col("watermark").isNull() | (F.col("window.end") > F.col("watermark")))
 
 
 @contextmanager
@@ -106,6 +91,11 @@ def _trigger(writer, trigger: str | None):
     return writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
 
 
+def _files_per_batch(trigger: str | None) -> int:
+    """Many files where the folder is drained; one where each is awaited, as then only its batch knows its watermark."""
+    return DRAINED_FILES if trigger is None else 1
+
+
 def append_to_table(df: DataFrame, path: str, checkpoint: str, name: str | None = None,
                     trigger: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Append finished rows to a Parquet file table, exactly once per checkpoint."""
@@ -123,12 +113,17 @@ def publish_each_batch(df: DataFrame, path: str, checkpoint: str, name: str | No
                        trigger: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Write the full result table after every batch into ``path/batch_id=<n>``.
 
-    Readers take the newest batch (see :func:`latest_published`). A retried
-    batch rewrites only its own folder.
+    Readers take the newest finished table (see :func:`latest_published`). A retried
+    batch rewrites only its own folder. Of the tables that this run has written, the
+    newest two stay, so that a reader can end what it has begun.
     """
+    written: list[int] = []
 
     def publish(result: DataFrame, batch_id: int) -> None:
         result.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        written.append(batch_id)
+        if len(written) > 2:
+            remove_folder(df.sparkSession, f"{path}/batch_id={written.pop(0)}")
 
     writer = (
         df.writeStream.outputMode("complete").foreachBatch(publish)
@@ -141,10 +136,8 @@ def publish_each_batch(df: DataFrame, path: str, checkpoint: str, name: str | No
 
 
 def latest_published(spark: SparkSession, path: str) -> DataFrame:
-    """The newest full table written by :func:`publish_each_batch`."""
-    table = spark.read.parquet(path)
-    newest = table.agg(F.max("batch_id")).scalar()
-    return table.where(F.col("batch_id") == newest).drop("batch_id")
+    """The newest table that :func:`publish_each_batch` has finished."""
+    return spark.read.parquet(f"{path}/batch_id={max(finished_parts(spark, path, 'batch_id'))}")
 
 
 def snapshot(spark: SparkSession, path: str, *order_by: str) -> DataFrame:
@@ -184,13 +177,22 @@ def start_running_stats(spark: SparkSession, drop_dir: str, out: str, checkpoint
                               state_partitions=state_partitions)
 
 
+def _readings_to_count(spark: SparkSession, drop_dir: str, checkpoint: str, delay: str, files_per_batch: int) -> DataFrame:
+    """The folder's readings with their watermark, and a blank file that makes a restarted job run a batch."""
+    ticks = f"{checkpoint}-starts"
+    spark.range(1).select(F.lit("").alias("value")).write.mode("append").text(ticks)
+    readings = read_sensor_stream(spark, drop_dir, READING_SCHEMA, files_per_batch)
+    return with_event_time(readings.unionByName(read_sensor_stream(spark, ticks)), delay)
+
+
 def start_tumbling_stats(spark: SparkSession, drop_dir: str, out: str, checkpoint: str,
                          trigger: str | None = None, size: str = batch.TUMBLING,
                          delay: str = batch.WATERMARK_DELAY,
                          state_partitions: int | None = None) -> StreamingQuery:
     """Tumbling-window averages appended to a file table as windows close."""
-    readings = with_event_time(read_sensor_stream(spark, drop_dir), delay)
-    return append_to_table(tumbling_stats(readings, size), out, checkpoint, trigger=trigger,
+    readings = _readings_to_count(spark, drop_dir, checkpoint, delay, _files_per_batch(trigger))
+    windows = counted_windows(readings, *files_on_arrival(spark, drop_dir, delay), size)
+    return append_to_table(batch.tumbling_averages(windows), out, checkpoint, trigger=trigger,
                            state_partitions=state_partitions)
 
 
@@ -200,18 +202,40 @@ def start_sliding_stats(spark: SparkSession, drop_dir: str, out: str, checkpoint
                         delay: str = batch.WATERMARK_DELAY,
                         state_partitions: int | None = None) -> StreamingQuery:
     """Per-sensor sliding-window maxima appended to a file table as windows close."""
-    readings = with_event_time(read_sensor_stream(spark, drop_dir), delay)
-    return append_to_table(sliding_stats(readings, size, slide), out, checkpoint, trigger=trigger,
+    readings = _readings_to_count(spark, drop_dir, checkpoint, delay, _files_per_batch(trigger))
+    windows = counted_windows(readings, *files_on_arrival(spark, drop_dir, delay), size, slide)
+    return append_to_table(batch.sliding_maxima(windows), out, checkpoint, trigger=trigger,
                            state_partitions=state_partitions)
 
 
 def start_distinct_readings(spark: SparkSession, drop_dir: str, out: str, checkpoint: str,
-                            trigger: str | None = None,
-                            state_partitions: int | None = None) -> StreamingQuery:
-    """Append each new distinct reading to a file table; resent copies are never written."""
-    readings = read_sensor_stream(spark, drop_dir)
-    return append_to_table(distinct_readings(readings), out, checkpoint, trigger=trigger,
-                           state_partitions=state_partitions)
+                            trigger: str | None = None) -> StreamingQuery:
+    """Append each new distinct reading to a table; resent copies are never written.
+
+    A batch leaves out what earlier batches have written for its days, so no state is kept.
+    Every batch has a folder of its own, which a retried batch rewrites.
+    """
+    same = ["sensor_id", "event_time", "temperature"]
+
+    def write_new(readings: DataFrame, batch_id: int) -> None:
+        found = batch.distinct_readings(readings.withColumn("event_time", event_time("timestamp")))
+        found = found.withColumn("day", F.to_date("event_time")).alias("new")
+        if batch_id:
+            written = spark.read.schema("sensor_id string, event_time timestamp, temperature double, batch_id long, day date").parquet(out)
+            earlier = written.where(F.col("batch_id") < batch_id).alias("old")
+            copies = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in (*same, "day")]
+            found = found.join(earlier, copies, "left_anti")
+        found.write.mode("overwrite").partitionBy("day").parquet(f"{out}/batch_id={batch_id}")
+
+    readings = read_sensor_stream(spark, drop_dir, READING_SCHEMA, _files_per_batch(trigger))
+    writer = readings.writeStream.foreachBatch(write_new).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
+def written_readings(spark: SparkSession, path: str) -> DataFrame:
+    """The table of :func:`start_distinct_readings`."""
+    schema = "sensor_id string, event_time timestamp, temperature double, first_file_no int"
+    return spark.read.schema(schema).parquet(path).select("sensor_id", "event_time", "temperature", "first_file_no")
 
 
 def start_sensor_monitor(spark: SparkSession, drop_dir: str, folders: MonitorFolders,

@@ -49,6 +49,24 @@ def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _folder(spark: SparkSession, path: str):
+    """A path of any file system that Spark can reach, and that file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written in this run."""
+    folder, files = _folder(spark, path)
+    files.delete(folder, True)
+
+
+def finished_parts(spark: SparkSession, path: str, name: str) -> list[int]:
+    """Numbers n of the folders ``path/name=<n>`` whose writer has finished."""
+    marks, files = _folder(spark, f"{path}/{name}=*/_SUCCESS")
+    return [int(found.getPath().getParent().getName().partition("=")[2]) for found in files.globStatus(marks) or []]
+
+
 class Copies:
     """Lineage cuts of an iterative job: each new copy replaces the one before it."""
 
@@ -60,6 +78,5 @@ class Copies:
         last, self.path = self.path, fresh_dir(self.spark, self.label)
         df.write.parquet(self.path)
         if last:
-            folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(last)
-            folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            remove_folder(self.spark, last)
         return self.spark.read.parquet(self.path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bazaar.functions.records import record_parts
 from bazaar.functions.retail import invoice_time
 from bazaar.operators import mining, orders, retail, text
+from bazaar.operators.components import connected_components
 from bazaar.sources.csv import read_csv, write_csv
 
 
@@ -75,3 +76,9 @@ def test_separate_groups_of_customers_get_different_segments(spark):
     sales = spark.createDataFrame(rows, "InvoiceNo string, StockCode string, Quantity int, InvoiceDateTS timestamp, UnitPrice double, CustomerID int, Country string")
     found = {r.CustomerID: r.segment for r in mining.customer_segments(sales, k=2).collect()}
     assert {found[n] for n in found if n % 2} != {found[n] for n in found if not n % 2} and len(set(found.values())) == 2
+
+
+def test_components_of_long_chains_and_stars(spark):
+    edges = [(i, i + 1) for i in range(100, 400)] + [(7, i) for i in range(1000, 1400)] + [(5, 5), (None, 3), (9, 8), (8, 9)]
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert found == {**{i: 100 for i in range(100, 401)}, **{i: 7 for i in (7, *range(1000, 1400))}, 8: 8, 9: 8}

@@ -160,3 +160,42 @@ def test_snapshot_reads_committed_rows_sorted(spark, drop):
     rows = streams.snapshot(spark, f"{root}/table", "start", "sensor_id").collect()
     assert [(r.start, r.sensor_id) for r in rows] == [
         (t("09:55:00"), "S1"), (t("10:00:00"), "S1"), (t("10:00:00"), "S2")]
+
+
+def test_restart_without_new_files_writes_closed_windows(spark, drop):
+    """The first run ends before the batch that would write what its last file has closed."""
+    root = fresh_dir(spark, "idle-restart")
+    run = (streams.start_tumbling_stats, spark, drop, f"{root}/table", f"{root}/checkpoint")
+    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        query = run[0](*run[1:], trigger="0 seconds")
+        query.processAllAvailable()
+        query.stop()
+    finally:
+        spark.conf.unset(setting)
+    assert spark.read.parquet(f"{root}/table").count() == 1
+    for _ in range(2):
+        run[0](*run[1:]).awaitTermination()
+        assert [tuple(r)[2:] for r in spark.read.parquet(f"{root}/table").orderBy("start").collect()] == [(21.0, 2), (28.0, 5)]
+
+
+def test_dedup_restart_writes_nothing_twice(spark, drop):
+    root = fresh_dir(spark, "dedup-restart")
+    later = [[("S1", 20.0, "10:00:00"), ("S9", 1.0, "10:00:00")]]
+    for _ in range(2):
+        streams.start_distinct_readings(spark, drop, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+        path = os.path.join(local(drop), "later.json")
+        with open(path, "w") as out:
+            out.writelines(json.dumps({"sensor_id": s, "temperature": v, "timestamp": f"2024-01-01 {at}", "file_no": 9}) + "\n" for s, v, at in later[0])
+    rows = streams.written_readings(spark, f"{root}/table").collect()
+    distinct = {(s, v, at) for rows_ in FILES + later for s, v, at in rows_ if at}
+    assert len(rows) == len(distinct) and [r.first_file_no for r in rows if r.sensor_id == "S9"] == [9]
+
+
+def test_readers_pass_over_an_unfinished_table(spark):
+    path = fresh_dir(spark, "published")
+    spark.range(3).write.parquet(f"{path}/batch_id=9")
+    spark.range(1).write.parquet(f"{path}/batch_id=10")
+    os.remove(f"{local(path)}/batch_id=10/_SUCCESS")
+    assert streams.latest_published(spark, path).count() == 3
