@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ..operators.components import connected_components
 from ..workspace import cut_lineage
 from .batches import add_columns
-from .components import connected_components
 
 SEED = 42
 QUARTERS = 4

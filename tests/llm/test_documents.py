@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bazaar.llm.components import connected_components
 from bazaar.llm.language import identify_languages, learn_languages
 from bazaar.llm.language_model import learn_language_model, score_texts
 from bazaar.llm.mixing import sample_to_targets
@@ -85,12 +84,6 @@ def test_mixing_takes_odd_rows(spark, texts):
     assert sample_to_targets(rows.where("false"), ["lang"]).count() == 0
 
 
-def test_components_of_long_chains_and_stars(spark):
-    edges = [(i, i + 1) for i in range(100, 400)] + [(7, i) for i in range(1000, 1400)] + [(5, 5), (None, 3), (9, 8), (8, 9)]
-    found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
-    assert found == {**{i: 100 for i in range(100, 401)}, **{i: 7 for i in (7, *range(1000, 1400))}, 8: 8, 9: 8}
-
-
 def test_index_finds_all_close_fingerprints():
     draw = np.random.default_rng(1)
     base = draw.integers(0, 2**63, 200, dtype=np.uint64)
