@@ -26,8 +26,8 @@ STRETCH = 32
 LOW = 160
 #: Shares of pieces are whole numbers of this, so that sums don't depend on what else is in a slice.
 PARTS = 1 << 30
-SLICE_BYTES = 3 << 20
-SLICE_PIECES = 1 << 20
+SLICE_BYTES = 1 << 20
+SLICE_PIECES = 1 << 18
 
 
 @dataclass(frozen=True)
