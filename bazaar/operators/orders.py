@@ -95,3 +95,23 @@ def quantity_pivot(lines: DataFrame, values: list | None = None, row_key: str =
     table = table.select(row_key, *filled)
     row_total = F.aggregate(F.array(*quoted), F.lit(0).cast("bigint"), lambda so_far, c: so_far + c)
     return table.withColumn(total, row_total)
+
+
+def reconciled_totals(docs: DataFrame) -> DataFrame:
+    """Stated total, sum of the lines and their difference for each distinct document.
+
+    A line without a quantity or price adds nothing and is counted as incomplete. Totals are exact decimals
+    rounded once, half away from zero; NaN counts as missing.
+    """
+    exact = F.transform("products", lambda p: p["quantity"].cast("decimal(16,0)") * F.when(~F.isnan(p["price"]), p["price"]).try_cast("decimal(18,4)"))
+    complete = F.coalesce(F.filter(exact, lambda x: x.isNotNull()), F.array().cast("array<decimal(35,4)>"))
+    total = F.aggregate(complete, F.lit(0).cast("decimal(38,4)"), lambda so_far, x: (so_far + x).cast("decimal(38,4)"))
+    stated = F.when(~F.isnan("total_amount"), F.col("total_amount")).try_cast("decimal(38,12)")
+    sums = docs.distinct().select(
+        "order_id", "Customer_name", F.round(stated, 2).alias("_stated"), F.round(total, 2).alias("_lines"),
+        (F.coalesce(F.array_size("products"), F.lit(0)) - F.size(complete)).cast("bigint").alias("incomplete_lines"))
+    difference = F.col("_stated") - F.col("_lines")
+    status = F.when(difference.isNull(), "no_total").when(difference == 0, "match").otherwise("mismatch")
+    return sums.select(
+        "order_id", "Customer_name", F.col("_stated").cast("double").alias("stated_total"), F.col("_lines").cast("double").alias("lines_total"),
+        difference.cast("double").alias("difference"), "incomplete_lines", status.alias("status"))

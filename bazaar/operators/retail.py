@@ -173,6 +173,15 @@ def order_times(sales: DataFrame) -> DataFrame:
     )
 
 
+def purchase_intervals(sales: DataFrame) -> DataFrame:
+    """Number of intervals between customers' consecutive order times, and of customers with one, per length in days."""
+    times = sales.where(F.col("InvoiceDateTS").isNotNull()).select("CustomerID", "InvoiceDateTS").distinct()
+    previous = F.lag("InvoiceDateTS").over(Window.partitionBy("CustomerID").orderBy("InvoiceDateTS"))
+    days = times.select("CustomerID", F.datediff("InvoiceDateTS", previous).alias("interval_days")).where("interval_days is not null")
+    per_customer = days.groupBy("interval_days", "CustomerID").agg(F.count(F.lit(1)).alias("_n"))
+    return per_customer.groupBy("interval_days").agg(F.sum("_n").alias("num_intervals"), F.count(F.lit(1)).alias("num_customers"))
+
+
 def purchase_history(sales: DataFrame) -> DataFrame:
     """Every valid line with its customer's order number, previous line time, gap and end products.
 

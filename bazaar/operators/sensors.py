@@ -131,6 +131,14 @@ def running_stats(readings: DataFrame) -> DataFrame:
     )
 
 
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """Latest event time per sensor with the highest temperature read at that time; both null without any time."""
+    temperature = F.when(~F.isnan("temperature"), F.col("temperature"))
+    last = F.max(F.when(F.col("event_time").isNotNull(), F.struct("event_time", temperature.alias("temperature"))))
+    return readings.groupBy("sensor_id").agg(last.alias("last")).select(
+        "sensor_id", F.col("last.event_time").alias("last_seen"), F.col("last.temperature").alias("last_temperature"))
+
+
 def median_estimates(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median of non-null temperatures per sensor, with the exact count."""
     return (

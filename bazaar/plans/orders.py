@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import orders as ops
-from ..sources.orders import ORDER_SCHEMA, read_orders_parquet
+from ..sources.orders import ORDER_SCHEMA, read_orders_json, read_orders_parquet, write_orders_json
 from ..sources.tables import ORDER_DOCS
+from ..workspace import fresh_dir
 from ._io import csv_output, parquet_output
 
 
@@ -15,6 +16,20 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_orders_parquet(spark, f"{data_dir.rstrip('/')}/{ORDER_DOCS}.parquet", ORDER_SCHEMA)
 
 
+def order_json_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order documents written as JSON lines and read back unchanged."""
+    path = fresh_dir(spark, "orders-json")
+    write_orders_json(documents(spark, data_dir), path, mode="overwrite")
+    return read_orders_json(spark, path)
+
+
+def order_total_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's stated total against its lines; those that don't add up are also written to a table of their own."""
+    checked = parquet_output(ops.reconciled_totals(documents(spark, data_dir)), "order_totals")
+    parquet_output(checked.where("status != 'match'"), "order_total_mismatches")
+    return checked
+
+
 def explode_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per product element, kept as a struct."""
     return ops.explode_products(documents(spark, data_dir))

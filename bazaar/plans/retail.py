@@ -82,6 +82,11 @@ def retail_purchase_history_job(spark: SparkSession, data_dir: str) -> DataFrame
     return csv_output(ops.purchase_history(sales(spark, data_dir)), "purchase_history")
 
 
+def repeat_purchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days pass between a customer's orders, to size reminder campaigns."""
+    return ops.purchase_intervals(sales(spark, data_dir))
+
+
 def days_since_last_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer order time: sequence number, previous time and days between."""
     return ops.order_times(sales(spark, data_dir))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from ..operators import text as ops
 from ..sources.counts import parse_records
 from ..sources.tables import COUNT_RECORDS, TEXT_LINES, read_table
+from ..sources.text import read_text_by_source, write_text_by_source
+from ..workspace import fresh_dir
 from ._io import counts_output, csv_output
 
 
@@ -25,6 +27,13 @@ def count_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_records(read_table(spark, data_dir, COUNT_RECORDS), "value")
 
 
+def corpus_text_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus written as plain text files per source and read back line by line."""
+    path = fresh_dir(spark, "corpus-text")
+    write_text_by_source(corpus(spark, data_dir), path, mode="overwrite")
+    return read_text_by_source(spark, path)
+
+
 def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per token occurrence with its position; stop words kept."""
     return ops.line_tokens(corpus(spark, data_dir))

@@ -177,6 +177,14 @@ def start_running_stats(spark: SparkSession, drop_dir: str, out: str, checkpoint
                               state_partitions=state_partitions)
 
 
+def start_sensor_board(spark: SparkSession, drop_dir: str, out: str, checkpoint: str,
+                       trigger: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Latest reading of each sensor, republished after every batch (see :func:`latest_published`)."""
+    readings = read_sensor_stream(spark, drop_dir, READING_SCHEMA, DRAINED_FILES)
+    latest = batch.latest_readings(readings.withColumn("event_time", event_time("timestamp")))
+    return publish_each_batch(latest, out, checkpoint, trigger=trigger, state_partitions=state_partitions)
+
+
 def _readings_to_count(spark: SparkSession, drop_dir: str, checkpoint: str, delay: str, files_per_batch: int) -> DataFrame:
     """The folder's readings with their watermark, and a blank file that makes a restarted job run a batch."""
     ticks = f"{checkpoint}-starts"
