@@ -44,6 +44,13 @@ def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (codes[:-2] * 729 + codes[1:-1] * 27 + codes[2:]) % BUCKETS, offsets
 
 
+def distinct_counts(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets that occur, with how often."""
+    counts = np.bincount(grams)
+    found = np.flatnonzero(counts > 0)
+    return found, counts[found]
+
+
 def learn_languages(docs: DataFrame, text: str = "text", language: str = "lang") -> LanguageModel:
     """Count the trigrams of every text with a known language.
 
@@ -131,9 +138,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
         usable = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").to_numpy(False)) if len(names) else []
         if len(usable):
             grams, starts = trigrams(texts)
-            found = [np.bincount(grams[starts[i] : starts[i + 1] - 2], minlength=BUCKETS) for i in usable]
-            kept = [np.flatnonzero(x > 0) for x in found]
-            counts = np.concatenate([x[k] for x, k in zip(found, kept)]).astype(np.float32)
+            kept, found = zip(*(distinct_counts(grams[starts[i] : starts[i + 1] - 2]) for i in usable))
+            counts = np.concatenate(found).astype(np.float32)
             begins = np.cumsum([0] + [len(k) for k in kept[:-1]])
             shares[usable] = choose_languages(chances[:, np.concatenate(kept)], counts, begins, penalty, steps)
         order = np.argsort(-shares, axis=1, kind="stable")

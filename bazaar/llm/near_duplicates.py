@@ -26,8 +26,10 @@ from .batches import add_columns
 SEED = 42
 QUARTERS = 4
 FANOUT = 4
-#: Shingles unpacked to bits, or node pairs compared, at a time.
+#: Shingles unpacked to bits at a time.
 CHUNK = 1 << 17
+#: Node pairs expanded at a time.
+PAIRS = 1 << 14
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -90,12 +92,13 @@ def close_pairs(codes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
         if level == 0:
             found.append((i[i < j], j[i < j]))
             continue
-        below = len(levels[level - 1][0])
-        for start in range(0, len(i), CHUNK):
-            left = np.repeat(i[start : start + CHUNK] * FANOUT, FANOUT * FANOUT).reshape(-1, FANOUT, FANOUT) + np.arange(FANOUT)[:, None]
-            right = np.repeat(j[start : start + CHUNK] * FANOUT, FANOUT * FANOUT).reshape(-1, FANOUT, FANOUT) + np.arange(FANOUT)
-            real = (left <= right) & (right < below)
-            waiting.append((level - 1, left[real], right[real]))
+        if len(i) > PAIRS:
+            waiting += [(level, i[start : start + PAIRS], j[start : start + PAIRS]) for start in range(0, len(i), PAIRS)]
+            continue
+        left = np.repeat(i * FANOUT, FANOUT * FANOUT).reshape(-1, FANOUT, FANOUT) + np.arange(FANOUT)[:, None]
+        right = np.repeat(j * FANOUT, FANOUT * FANOUT).reshape(-1, FANOUT, FANOUT) + np.arange(FANOUT)
+        real = (left <= right) & (right < len(levels[level - 1][0]))
+        waiting.append((level - 1, left[real], right[real]))
     return tuple(np.concatenate(side) for side in zip(*found)) if found else (i, j)
 
 
