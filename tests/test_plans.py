@@ -33,9 +33,9 @@ def test_no_python_in_plan(spark, data_root, job):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_approx_top_words_is_arrow_batched(spark, data_root):
+def test_approx_top_words_stays_in_the_jvm(spark, data_root):
     plan = plan_of(text.approx_top_words(spark, os.path.join(data_root, "sf0.001")))
-    assert "MapInPandas" in plan or "MapInArrow" in plan
+    assert "Python" not in plan and "Pandas" not in plan
 
 
 def test_history_customer_window_runs_over_distinct_times(spark, data_root):
