@@ -1,33 +1,36 @@
 """Log-probabilities of texts under a backoff automaton learned from the corpus.
 
 A text is spelled in bytes: lower-cased words with a space between them and an end sign.
-A context of up to five bytes that makes up a large enough part of the training text is a
-state. From each state an arc leads on for every byte seen after it. All other bytes take
-the failure arc, which pays the state's backoff weight and drops the oldest byte. A text is
-read once from left to right, carrying the state and adding up logarithms.
+Every context of up to five bytes seen in training is a state. From each state an arc leads
+on for every byte seen after it. All other bytes take the failure arc, which pays the state's
+backoff weight and drops the oldest byte.
+
+The states grow with the corpus. Frequent ones, few by definition, are sent to every task,
+where a text is read once from left to right, carrying the state and adding up logarithms.
+Bytes that follow a rarer context are looked up by a join with the table of counts.
 
 Beside it stands a base score, the texts' add-one unigram probability. Its counts of words
-grow with the corpus: frequent words, few by definition, are sent to every task, and the
-others are joined.
+are split in the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from ..workspace import cut_lineage
-from .batches import add_columns, sums_between, text_slices, words_of
+from .batches import add_columns, cut, sums_between, text_slices, words_of
 
 ORDER = 6
-#: Part of all training bytes that a context must precede to be a state, so there are at most 200,000 of each length.
+#: Part of all training bytes from which on a context is sent to every task, so there are at most 200,000 of each length.
 STATE_SHARE = 5e-6
 #: Part of all training tokens from which on a word is sent to every task, so there are at most 4 million of them.
 WORD_SHARE = 2.5e-7
@@ -36,6 +39,10 @@ END = 255
 DISCOUNT = 0.75
 #: Symbols that one lane of the traversal reads; a lane inside a text first reads the few symbols before it.
 LANE = 512
+#: Bytes after rare contexts that are sorted at a time.
+LOOKUPS = 1 << 21
+#: The last three bytes of a gram's context. Grams that differ in them share no context but those of up to two bytes.
+MIDDLE = 0xFFFFFF00
 
 
 def spell(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,11 +67,13 @@ class Automaton:
     """States in rows, symbol classes in columns: log10 of the probability and the state to go on from.
 
     Failure arcs are followed when the table is made, not once per text. The last class is padding.
+    States from ``longest`` on are contexts of full length.
     """
 
     classes: np.ndarray
     chances: np.ndarray
     following: np.ndarray
+    longest: int
 
 
 def build_automaton(order: np.ndarray, gram: np.ndarray, n: np.ndarray) -> Automaton:
@@ -96,13 +105,15 @@ def build_automaton(order: np.ndarray, gram: np.ndarray, n: np.ndarray) -> Autom
             longer = contexts[length + 1]
             known = np.isin(longer >> 8, codes)
             following[first[length] + np.searchsorted(codes, longer[known] >> 8), classes[longer[known] & 255]] = first[length + 1] + np.flatnonzero(known)
-    logs = np.log10(np.maximum(chances, 1e-300))
+    logs = np.log10(np.maximum(chances, 1e-300, out=chances), out=chances)
     logs[:, padding] = 0
-    return Automaton(classes, logs.astype(np.float32), following)
+    return Automaton(classes, logs.astype(np.float32), following, int(first[ORDER - 1]))
+
 
+def traverse(model: Automaton, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Log10 probability of each text with its end sign, and the strings of ``ORDER`` bytes that it leaves out.
 
-def traverse(model: Automaton, texts: pa.Array) -> np.ndarray:
-    """Log10 probability of each text with its end sign.
+    Those are the ones whose context the automaton does not hold in full length.
 
     Texts are read side by side, long ones in lanes of ``LANE`` symbols. A state depends on the last ``ORDER`` - 1 symbols
     only, so a lane that reads those first, without counting them, is in the state that the text before it leads to.
@@ -117,13 +128,23 @@ def traverse(model: Automaton, texts: pa.Array) -> np.ndarray:
     coded = model.classes[symbols].astype(np.int32)
     chances, following, width = model.chances.ravel(), model.following.ravel(), model.chances.shape[1]
     state, total = np.zeros(len(begin), np.int64), np.zeros(len(begin))
+    lane, place = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for step in range(1 - ORDER, sizes[0] if len(sizes) else 0):
         reading = np.searchsorted(-sizes, -step) if step > 0 else len(sizes)
         at = state[:reading] * width + coded[begin[:reading] + step]
         if step >= 0:
-            total[:reading] += chances[at]
+            held = state[:reading] >= model.longest
+            total[:reading] += np.where(held, chances[at], 0)
+            lane.append(np.flatnonzero(~held))
+            place.append(begin[lane[-1]] + step)
         state[:reading] = following[at]
-    return np.bincount(owner[order], total, len(texts))
+    text, place = owner[order][np.concatenate(lane)], np.concatenate(place)
+    place = place[np.argsort(text, kind="stable")]
+    grams = np.zeros(len(place), np.int64)
+    for back in range(ORDER - 1, -1, -1):
+        grams = grams << 8 | symbols[place - back]
+    ends = np.cumsum(np.bincount(text, minlength=len(texts)))
+    return np.bincount(owner[order], total, len(texts)), pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(grams))
 
 
 def count_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -138,6 +159,35 @@ def count_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(codes[np.cumsum(change, dtype=np.int8)[ORDER - 1 : len(symbols)] > 0], return_counts=True)
 
 
+def rows_by_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn rows ``_row`` with lists ``_grams`` into grams ``key`` with the ``rows`` they stand in, once per occurrence."""
+    for batch in batches:
+        for part in cut(batch, pc.list_value_length(batch["_grams"]), LOOKUPS):
+            grams = part["_grams"].flatten().to_numpy(False)
+            rows = np.repeat(part["_row"].to_numpy(False), pc.list_value_length(part["_grams"]).to_numpy(False))
+            order = np.argsort(grams, kind="stable")
+            keys, starts = np.unique(grams[order], return_index=True)
+            lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(grams)), pa.int32()), pa.array(rows[order]))
+            yield pa.RecordBatch.from_arrays([pa.array(keys), lists], names=["key", "rows"])
+
+
+def chances_of(model: Automaton, grams: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Log10 probability of each gram's last byte after the others, as in ``build_automaton``.
+
+    ``grams`` holds every counted one with the same ``MIDDLE`` as another; those to look up have count 0.
+    """
+    before, last, symbol = (model.classes[grams >> shift & 255] for shift in (16, 8, 0))
+    chance = 10.0 ** model.chances[model.following[model.following[0, before], last], symbol]
+    for length in range(4, ORDER + 1):
+        found, at = np.unique(grams & (1 << 8 * length) - 1, return_inverse=True)
+        counts = np.bincount(at, n, len(found))
+        _, context = np.unique(found >> 8, return_inverse=True)
+        total, kinds = np.bincount(context, counts)[context][at], np.bincount(context, counts > 0)[context][at]
+        seen = np.maximum(counts[at] - DISCOUNT, 0) + DISCOUNT * kinds * chance
+        chance = np.where(total > 0, seen / np.maximum(total, 1), chance)
+    return np.log10(chance)
+
+
 def hash_words(words: pa.Array) -> np.ndarray:
     from xxhash import xxh64_intdigest
 
@@ -155,9 +205,10 @@ def merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The automaton, the counts of all words by hash as a table, the frequent ones as arrays, and the totals."""
+    """The automaton of frequent contexts, the counts of all strings of ``ORDER`` bytes and of all words by hash as tables, the frequent words as arrays, and the totals."""
 
     automaton: Automaton
+    grams: DataFrame
     words: DataFrame
     frequent: tuple[np.ndarray, np.ndarray]
     tokens: int
@@ -167,7 +218,7 @@ class LanguageModel:
 def learn_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
     """Count words and byte strings over all texts (null counts as empty) and build the automaton.
 
-    Only grams of contexts above ``STATE_SHARE`` and words above ``WORD_SHARE`` reach the driver. Without rows
+    Only byte strings of contexts above ``STATE_SHARE`` or of up to two bytes and words above ``WORD_SHARE`` reach the driver. Without rows
     every symbol is equally likely.
     """
 
@@ -191,17 +242,17 @@ def learn_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
 
     counted = docs.select(text).mapInArrow(count, "word boolean, key long, n long").groupBy("word", "key").agg(F.sum("n").alias("n"))
     counted = cut_lineage(counted, "corpus-counts")
-    words, grams = counted.where("word").select("key", "n"), counted.where("not word")
+    words, grams = (counted.where(kind).select("key", "n") for kind in ("word", "not word"))
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = words.where(F.col("n") >= tokens * WORD_SHARE).orderBy("key").toPandas()
     orders = F.explode(F.array(*[F.struct(F.lit(o).alias("length"), F.col("key").bitwiseAND((1 << 8 * o) - 1).alias("gram")) for o in range(1, ORDER + 1)]))
     shorter = cut_lineage(grams.select(orders.alias("part"), "n").groupBy("part.length", "part.gram").agg(F.sum("n").alias("n")), "grams")
     context = F.shiftright("gram", 8).alias("context")
     symbols = shorter.where("length = 1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    states = shorter.groupBy("length", context).agg(F.sum("n").alias("total")).where(F.col("total") >= symbols * STATE_SHARE)
+    states = shorter.groupBy("length", context).agg(F.sum("n").alias("total")).where((F.col("total") >= symbols * STATE_SHARE) | (F.col("length") <= 3))
     kept = shorter.select("length", "gram", "n", context).join(states, ["length", "context"]).select("length", "gram", "n").toPandas()
     automaton = build_automaton(*(kept[name].to_numpy() for name in ("length", "gram", "n")))
-    return LanguageModel(automaton, words, (top["key"].to_numpy(), top["n"].to_numpy()), tokens, distinct)
+    return LanguageModel(automaton, grams, words, (top["key"].to_numpy(), top["n"].to_numpy()), tokens, distinct)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -225,27 +276,50 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
         logs = np.where(common, np.log10(known + 1) - divisor, 0)
         rare = ~common[codes]
         tail = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(rare)])[starts], pa.int32()), pa.array(hashes[codes[rare]]))
+        logs_read, grams = traverse(automaton, texts)
         # An end sign too rare to be listed is one of the words to join.
         ended = logs[-1] if common[-1] else 0.0
         return [
             pa.array(np.diff(starts) + 1),
             pa.array(sums_between(common[codes].astype(np.int64), starts) + int(common[-1])),
             pa.array(sums_between(logs[codes], starts) + ended),
-            pa.array(traverse(automaton, texts)),
+            pa.array(logs_read),
             tail if common[-1] else pa.array([[*x, END_WORD] for x in tail.to_pylist()], pa.list_(pa.int64())),
+            grams,
         ]
 
-    fields = [("_tokens", LongType()), ("_known", LongType()), ("_base", DoubleType()), ("_score", DoubleType()), ("_tail", ArrayType(LongType()))]
+    fields = [("_tokens", LongType()), ("_known", LongType()), ("_base", DoubleType()), ("_score", DoubleType()), ("_tail", ArrayType(LongType())), ("_grams", ArrayType(LongType()))]
     scored = add_columns(docs.select(*passed, text) if text not in passed else docs.select(*passed), text, StructType([StructField(*x) for x in fields]), score)
     scored = cut_lineage(scored.drop(text).withColumn("_row", F.monotonically_increasing_id()), "scores")
     tail = scored.select("_row", F.explode("_tail").alias("key")).join(model.words, "key", "left")
     seen = F.coalesce("n", F.lit(0))
     sums = tail.groupBy("_row").agg(F.sum(F.log10(seen + 1) - float(divisor)).alias("_more"), F.count("n").alias("_found"))
-    return scored.join(sums, "_row", "left").select(
+    placed = scored.select("_row", "_grams").mapInArrow(rows_by_gram, "key long, rows array<long>")
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                waiting.append((batch["key"].to_numpy(), batch["n"].to_numpy()))
+                size += batch.num_rows
+            if waiting and (batch is None or size >= LOOKUPS):
+                keys, n = (np.concatenate(side) for side in zip(*waiting))
+                # The last group may go on in the next batch.
+                ready = len(keys) if batch is None else int(np.argmax(keys & MIDDLE == keys[-1] & MIDDLE))
+                waiting, size = [(keys[ready:], n[ready:])], len(keys) - ready
+                logs = chances_of(shared.value[0], keys[:ready], n[:ready])
+                asked, first = np.unique(keys[:ready][n[:ready] == 0], return_index=True)
+                yield pa.RecordBatch.from_arrays([pa.array(asked), pa.array(logs[n[:ready] == 0][first])], names=["key", "log"])
+
+    middle = F.col("key").bitwiseAND(MIDDLE)
+    asked = model.grams.unionByName(placed.select("key", F.lit(0).cast("long").alias("n"))).repartition(middle).sortWithinPartitions(middle)
+    chances = asked.mapInArrow(look_up, "key long, log double")
+    rest = placed.join(chances, "key").select(F.explode("rows").alias("_row"), "log").groupBy("_row").agg(F.sum("log").alias("_rest"))
+    return scored.join(sums, "_row", "left").join(rest, "_row", "left").select(
         *[name for name in passed if name != text],
         F.col("_tokens").alias("n_tokens"),
         (F.col("_known") + F.coalesce("_found", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         (F.col("_base") + F.coalesce("_more", F.lit(0.0))).alias("base_score"),
-        F.col("_score").alias("score"),
+        (F.col("_score") + F.coalesce("_rest", F.lit(0.0))).alias("score"),
     )

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bazaar.llm import language_model
 from bazaar.llm.language import identify_languages, learn_languages
 from bazaar.llm.language_model import learn_language_model, score_texts
 from bazaar.llm.mixing import sample_to_targets
@@ -131,3 +132,12 @@ def test_scores_of_texts(texts, documents):
     unseen = 256 - (chances.shape[1] - 1)
     assert np.allclose(chances[:, :-1].sum(1) + unseen * chances[:, -1], 1, atol=1e-5)
     assert score_texts(texts, learn_language_model(texts.where("false"))).count() == texts.count()
+
+
+def test_rare_contexts_count_like_frequent_ones(documents, monkeypatch):
+    docs = documents.select("doc_id", "text", (F.col("doc_id") % 3 == 0).alias("held_out"))
+    scores = []
+    for share in (0.0, 1e-3, 2.0):
+        monkeypatch.setattr(language_model, "STATE_SHARE", share)
+        scores.append({r.doc_id: r.score for r in score_texts(docs, learn_language_model(docs.where("not held_out"))).collect()})
+    assert scores[1] == pytest.approx(scores[0], rel=1e-5) and scores[2] == pytest.approx(scores[0], rel=1e-5)
