@@ -3,11 +3,13 @@
 Documents are counted into cells, one per combination of attributes. Raking scales the
 cells' tokens to each attribute's targets in turn until all of them hold (iterative
 proportional fitting). A cell never gets more tokens than it has, so what is left of it
-is the probability with which each of its documents is drawn.
+is the probability with which each of its documents is drawn. Where a rare value has too few
+tokens for its target, fewer tokens are drawn in all, as many as the targets allow.
 """
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +19,8 @@ from ..workspace import cut_lineage
 
 #: Rounds of raking between two checks.
 ROUNDS = 3
+#: Totals that are tried side by side; a second search between two of them follows.
+STEPS = 16
 
 
 def target_shares(cells: DataFrame, attribute: str, shares: dict[str, float] | None, exponent: float) -> DataFrame:
@@ -31,28 +35,60 @@ def target_shares(cells: DataFrame, attribute: str, shares: dict[str, float] | N
     return margin.join(total).select(F.col(attribute).alias(f"of_{attribute}"), F.try_divide(wanted, F.col("all")).alias(f"share_{attribute}"))
 
 
-def rake(cells: DataFrame, attributes: list[str], keep: float, tolerance: float) -> DataFrame:
-    """Add ``weight``, the tokens to draw from each cell, to ``cells`` with ``tokens`` and a ``share_`` column per attribute.
+def summed(cells: DataFrame, attributes: list[str], column: str, *by: str) -> DataFrame:
+    """Sum of a column and the target ``share`` for each value of each attribute."""
+    return reduce(
+        DataFrame.unionByName,
+        [cells.groupBy(*by, name, f"share_{name}").agg(F.sum(column).alias(column)).select(*by, column, F.col(f"share_{name}").alias("share")) for name in attributes],
+    )
 
-    Ends when the margins miss their targets by at most ``tolerance`` of all tokens, or no longer come closer,
-    as when a target asks for more tokens than there are.
+
+def rake_to(cells: DataFrame, attributes: list[str], totals: list[float], tolerance: float) -> tuple[DataFrame, list[float]]:
+    """``cells`` once per total, with its position ``step`` and the ``weight`` of each cell, and by how many tokens each total's margins miss.
+
+    Ends when every total's margins miss their targets by at most ``tolerance`` of it, or no longer come closer.
     """
-    total = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
-    missed, cells = float("inf"), cells.withColumn("weight", F.col("tokens").cast("double") * keep)
+    tried = F.posexplode(F.array(*[F.lit(float(total)) for total in totals])).alias("step", "total")
+    cells = cells.select("*", tried).withColumn("weight", F.col("tokens").cast("double"))
+    missed = [float("inf")] * len(totals)
     while True:
         for attribute in attributes * ROUNDS:
-            now = F.sum("weight").over(Window.partitionBy(attribute))
-            scaled = F.col("weight") * F.coalesce(F.try_divide(F.col(f"share_{attribute}") * total, now), F.lit(0.0))
+            now = F.sum("weight").over(Window.partitionBy("step", attribute))
+            scaled = F.col("weight") * F.coalesce(F.try_divide(F.col(f"share_{attribute}") * F.col("total"), now), F.lit(0.0))
             cells = cells.withColumn("weight", F.least(F.col("tokens").cast("double"), scaled))
         cells = cut_lineage(cells, "raked")
-        gaps = [
-            cells.groupBy(attribute, f"share_{attribute}").agg(F.sum("weight").alias("weight"))
-            .select(F.abs(F.col("weight") - F.col(f"share_{attribute}") * total).alias("gap"))
-            for attribute in attributes
-        ]
-        last, missed = missed, reduce(DataFrame.unionByName, gaps).agg(F.sum("gap")).first()[0] or 0.0
-        if missed <= tolerance * total or missed > 0.95 * last:
-            return cells
+        gap = F.sum(F.abs(F.col("weight") - F.col("share") * F.col("total")))
+        found = dict(summed(cells, attributes, "weight", "step", "total").groupBy("step").agg(gap).collect())
+        last, missed = missed, [found.get(step) or 0.0 for step in range(len(totals))]
+        if all(now <= tolerance * total or now > 0.95 * before for now, before, total in zip(missed, last, totals)):
+            return cells, missed
+
+
+def rake(cells: DataFrame, attributes: list[str], keep: float, tolerance: float) -> DataFrame:
+    """Add ``weight``, the tokens to draw from each cell, to ``cells`` with ``tokens`` and a ``share_`` column per attribute.
+
+    Draws ``keep`` of all tokens, or the largest part with which all margins reach their targets, and warns of the
+    latter. If no part does, as when two attributes' targets contradict each other, it draws ``keep`` and warns of the gap.
+    """
+    wanted = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    most = summed(cells, attributes, "tokens").agg(F.min(F.try_divide("tokens", "share"))).first()[0]
+    low, high, best, nearest = 0.0, wanted if most is None else min(wanted, most), None, None
+    for _ in range(2):
+        totals = [low + (high - low) * step / STEPS for step in range(1, STEPS)] + [high, wanted]
+        raked, missed = rake_to(cells, attributes, totals, tolerance)
+        nearest = nearest or (raked.where(F.col("step") == STEPS), missed[STEPS])
+        reached = [step for step in range(STEPS) if missed[step] <= tolerance * totals[step]]
+        if reached:
+            best = raked.where(F.col("step") == reached[-1]), totals[reached[-1]]
+        if reached and reached[-1] == STEPS - 1:
+            break
+        low, high = (totals[reached[-1]], totals[reached[-1] + 1]) if reached else (low, totals[0])
+    if best is None:
+        warnings.warn(f"No sample reaches all targets; the margins miss them by {nearest[1] / wanted:.1%} of the tokens to draw.", stacklevel=3)
+        return nearest[0]
+    if best[1] < wanted:
+        warnings.warn(f"The targets allow {keep * best[1] / wanted:.1%} of all tokens to be drawn, not {keep:.1%}.", stacklevel=3)
+    return best[0]
 
 
 def chance_of(key: Column, seed: int) -> Column:
@@ -75,7 +111,7 @@ def sample_to_targets(
 
     ``targets`` gives shares by attribute and value; values that it leaves out get nothing. An attribute without
     targets gets its own shares raised to ``exponent``, which lifts small values. ``keep`` is the part of all tokens
-    to draw. Null is a value like any other where shares are raised, and gets nothing from given targets. Missing
+    to draw; it is lowered, with a warning, as far as the targets need. Null is a value like any other where shares are raised, and gets nothing from given targets. Missing
     or negative token counts count as 0. Rows with the same key are drawn together if their cells agree, and input columns
     called like the two results are replaced.
     """
