@@ -28,16 +28,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Write ``docs`` with a number ``_row`` of each row's own, as ids may be missing or repeated."""
+    return cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the certified quality rules reject."""
-    kept = apply_quality_rules(docs, table(spark, data_dir, "labels")).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Drop documents that the certified quality rules reject, each row by its own text."""
+    rows = with_row_key(docs)
+    labels = table(spark, data_dir, "labels").join(rows.select("doc_id", "_row"), "doc_id").select("_row", "quality")
+    kept = apply_quality_rules(rows, labels, key="_row").where("kept").select("_row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document, by id, of each group of near-duplicates."""
-    first = near_duplicate_groups(docs, shingle_words=3, most_bits=2).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group of near-duplicates: the first by id, one without an id only if none has any."""
+    rows = with_row_key(docs)
+    keyed = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("key"), "text")
+    first = near_duplicate_groups(keyed, key="key", shingle_words=3, most_bits=2).where("key._row = component_id._row").select("key._row")
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def draw_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The pipeline over a small and an odd set of documents."""
 
 import os
+from collections import Counter
 
 import corpus_pipeline
 from bazaar.llm.queries import table
@@ -23,3 +24,17 @@ def test_odd_documents_pass_through(spark, texts, data_root):
     for rows in (docs, docs.where("false")):
         for _, stage in corpus_pipeline.STAGES:
             stage(spark, rows, folder).count()
+
+
+def test_rows_without_an_id_of_their_own(spark, data_root):
+    # Made-up texts.
+    cat = "The cat sat on the mat and looked at the rain outside the kitchen window."
+    ship = "A ship left the harbour at noon with forty barrels of salt and two passengers."
+    bread = "Fresh bread needs flour, water, yeast, a little salt and several hours of patience."
+    rows = [(None, cat, "en"), (1, ship, "en"), (1, "too short", "en"), (2, bread, "en"), (2, bread, "en"), (None, bread, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    folder = os.path.join(data_root, "sf0.001")
+    good = corpus_pipeline.keep_good_quality(spark, docs, folder)
+    assert Counter(map(tuple, good.collect())) == Counter(row for row in rows if row[1] != "too short")
+    single = corpus_pipeline.keep_one_of_each_group(spark, good, folder)
+    assert Counter(map(tuple, single.collect())) == Counter([(None, cat, "en"), (1, ship, "en"), (2, bread, "en")])
