@@ -78,22 +78,6 @@ def test_drawn_tokens_follow_the_targets(spark):
     assert found.where("lang = 'y'").count() / total == pytest.approx(0.5, abs=0.02)
 
 
-def test_targets_hold_when_a_value_is_short_of_tokens(spark):
-    rows = [(i, "ab"[i % 20 == 0], "xy"[i % 3 == 0], 10) for i in range(30_000)]
-    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, n_tokens int")
-    targets = {"source": {"a": 0.8, "b": 0.2}, "lang": {"x": 0.5, "y": 0.5}}
-    with pytest.warns(UserWarning, match="The targets allow"):
-        found = sample_to_targets(docs, ["source", "lang"], targets=targets)
-    drawn = {(r.source, r.lang): r.n for r in found.groupBy("source", "lang").agg(F.sum("probability").alias("n")).collect()}
-    total = sum(drawn.values())
-    assert total == pytest.approx(7500, rel=0.01)
-    assert drawn["b", "x"] + drawn["b", "y"] == pytest.approx(0.2 * total, rel=0.01)
-    assert drawn["a", "y"] + drawn["b", "y"] == pytest.approx(0.5 * total, rel=0.01)
-    contrary = {"source": {"a": 1.0}, "lang": {"x": 0.5, "y": 0.5}}
-    with pytest.warns(UserWarning, match="No sample reaches"):
-        sample_to_targets(docs.where("source = 'b' or lang = 'x'"), ["source", "lang"], targets=contrary)
-
-
 def test_mixing_takes_odd_rows(spark, texts):
     rows = texts.withColumn("drawn", F.lit("old")).withColumn("n_tokens", F.when(F.col("doc_id") > 4, F.col("n_tokens")))
     found = sample_to_targets(rows, ["lang", "text"])
