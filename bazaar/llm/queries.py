@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .exact_search import search_exactly
 from .language import identify_languages, learn_languages
 from .language_model import learn_language_model, score_texts
 from .mixing import sample_to_targets
@@ -125,3 +126,11 @@ def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return search_vectors(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector with all others, exact, after rounding components down to 64ths."""
+    vectors = table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    finite = F.forall("embedding", lambda x: ~F.isnan(x) & (F.abs(x) != float("inf")))
+    scaled = F.when(finite, F.transform("embedding", lambda x: F.floor(64 * x)))
+    return search_exactly(vectors.withColumn("embedding", scaled), F.col("vec_id") % 20 == 0)
