@@ -30,13 +30,15 @@ from ..workspace import cut_lineage
 from .batches import add_columns, cut, sums_between, text_slices, words_of
 
 ORDER = 6
-#: Part of all training bytes from which on a context is sent to every task, so there are at most 200,000 of each length.
-STATE_SHARE = 5e-6
+#: Cells of the automaton that every task gets, 8 bytes each. It holds as many of the most frequent contexts as fit in.
+MOST_CELLS = 10_000_000
 #: Part of all training tokens from which on a word is sent to every task, so there are at most 4 million of them.
 WORD_SHARE = 2.5e-7
 #: Ends a text; no UTF-8 text holds this byte.
 END = 255
 DISCOUNT = 0.75
+#: Text that a task counts or scores at a time.
+COUNTED_BYTES, SCORED_BYTES = 2 << 20, 4 << 20
 #: Symbols that one lane of the traversal reads; a lane inside a text first reads the few symbols before it.
 LANE = 512
 #: Bytes after rare contexts that are sorted at a time.
@@ -88,13 +90,13 @@ def build_automaton(order: np.ndarray, gram: np.ndarray, n: np.ndarray) -> Autom
     classes[used] = np.arange(len(used))
     contexts = [np.zeros(1, np.int64)] + [np.unique(gram[order == length + 1] >> 8) for length in range(1, ORDER)]
     first = np.cumsum([0] + [len(x) for x in contexts])
-    chances, following = np.zeros((first[-1], padding + 1)), np.zeros((first[-1], padding + 1), np.int32)
+    chances, following = np.zeros((first[-1], padding + 1), np.float32), np.zeros((first[-1], padding + 1), np.int32)
     for length, codes in enumerate(contexts):
         own = slice(first[length], first[length + 1])
         mine = order == length + 1
         row, symbol = np.searchsorted(codes, gram[mine] >> 8), classes[gram[mine] & 255]
         total, kinds = np.bincount(row, n[mine], len(codes)), np.bincount(row, minlength=len(codes))
-        weight = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)[:, None]
+        weight = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0).astype(np.float32)[:, None]
         if length:
             fallback = first[length - 1] + np.searchsorted(contexts[length - 1], codes & (1 << 8 * (length - 1)) - 1)
             chances[own], following[own] = weight * chances[fallback], following[fallback]
@@ -105,9 +107,9 @@ def build_automaton(order: np.ndarray, gram: np.ndarray, n: np.ndarray) -> Autom
             longer = contexts[length + 1]
             known = np.isin(longer >> 8, codes)
             following[first[length] + np.searchsorted(codes, longer[known] >> 8), classes[longer[known] & 255]] = first[length + 1] + np.flatnonzero(known)
-    logs = np.log10(np.maximum(chances, 1e-300, out=chances), out=chances)
+    logs = np.log10(np.maximum(chances, np.finfo(np.float32).tiny, out=chances), out=chances)
     logs[:, padding] = 0
-    return Automaton(classes, logs.astype(np.float32), following, int(first[ORDER - 1]))
+    return Automaton(classes, logs, following, int(first[ORDER - 1]))
 
 
 def traverse(model: Automaton, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -218,13 +220,13 @@ class LanguageModel:
 def learn_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
     """Count words and byte strings over all texts (null counts as empty) and build the automaton.
 
-    Only byte strings of contexts above ``STATE_SHARE`` or of up to two bytes and words above ``WORD_SHARE`` reach the driver. Without rows
-    every symbol is equally likely.
+    Only byte strings of contexts that fit into ``MOST_CELLS`` or have up to two bytes and words above ``WORD_SHARE`` reach the driver.
+    Without rows every symbol is equally likely.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = {True: ([], []), False: ([], [])}
-        for part in text_slices(batches, text):
+        for part in text_slices(batches, text, COUNTED_BYTES):
             texts = pc.fill_null(part[text], "")
             codes, words, _ = words_of(pc.ascii_lower(texts))
             hashes, counts = np.append(hash_words(words), END_WORD), np.append(np.bincount(codes, minlength=len(words)), part.num_rows)
@@ -244,13 +246,21 @@ def learn_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
     counted = cut_lineage(counted, "corpus-counts")
     words, grams = (counted.where(kind).select("key", "n") for kind in ("word", "not word"))
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = words.where(F.col("n") >= tokens * WORD_SHARE).orderBy("key").toPandas()
+    top = words.where(F.col("n") >= tokens * WORD_SHARE).orderBy("key").toArrow()
     orders = F.explode(F.array(*[F.struct(F.lit(o).alias("length"), F.col("key").bitwiseAND((1 << 8 * o) - 1).alias("gram")) for o in range(1, ORDER + 1)]))
     shorter = cut_lineage(grams.select(orders.alias("part"), "n").groupBy("part.length", "part.gram").agg(F.sum("n").alias("n")), "grams")
     context = F.shiftright("gram", 8).alias("context")
-    symbols = shorter.where("length = 1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    states = shorter.groupBy("length", context).agg(F.sum("n").alias("total")).where((F.col("total") >= symbols * STATE_SHARE) | (F.col("length") <= 3))
-    kept = shorter.select("length", "gram", "n", context).join(states, ["length", "context"]).select("length", "gram", "n").toPandas()
+    # Contexts by size, so that those that fit in can be told by their counts. One's shorter contexts are at least as frequent.
+    contexts = shorter.groupBy("length", context).agg(F.floor(4 * F.log2(F.sum("n"))).alias("size"))
+    room = MOST_CELLS // (shorter.where("length = 1").count() + 2)
+    least = float("inf")
+    for size, count in contexts.where("length > 3").groupBy("size").count().orderBy(F.desc("size")).collect():
+        room -= count
+        if room < 0:
+            break
+        least = size
+    frequent = contexts.where((F.col("size") >= least) | (F.col("length") <= 3)).drop("size")
+    kept = shorter.select("length", "gram", "n", context).join(frequent, ["length", "context"]).select("length", "gram", "n").toArrow()
     automaton = build_automaton(*(kept[name].to_numpy() for name in ("length", "gram", "n")))
     return LanguageModel(automaton, grams, words, (top["key"].to_numpy(), top["n"].to_numpy()), tokens, distinct)
 
@@ -289,7 +299,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
         ]
 
     fields = [("_tokens", LongType()), ("_known", LongType()), ("_base", DoubleType()), ("_score", DoubleType()), ("_tail", ArrayType(LongType())), ("_grams", ArrayType(LongType()))]
-    scored = add_columns(docs.select(*passed, text) if text not in passed else docs.select(*passed), text, StructType([StructField(*x) for x in fields]), score)
+    scored = add_columns(docs.select(*passed, text) if text not in passed else docs.select(*passed), text, StructType([StructField(*x) for x in fields]), score, SCORED_BYTES)
     scored = cut_lineage(scored.drop(text).withColumn("_row", F.monotonically_increasing_id()), "scores")
     tail = scored.select("_row", F.explode("_tail").alias("key")).join(model.words, "key", "left")
     seen = F.coalesce("n", F.lit(0))

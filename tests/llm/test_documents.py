@@ -16,6 +16,7 @@ from bazaar.llm.near_duplicates import close_pairs, gray_rank, near_duplicate_gr
 from bazaar.llm.quality import apply_quality_rules, binomial_at_most
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+WORD_BYTES = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 def lower(text):
@@ -137,7 +138,31 @@ def test_scores_of_texts(texts, documents):
 def test_rare_contexts_count_like_frequent_ones(documents, monkeypatch):
     docs = documents.select("doc_id", "text", (F.col("doc_id") % 3 == 0).alias("held_out"))
     scores = []
-    for share in (0.0, 1e-3, 2.0):
-        monkeypatch.setattr(language_model, "STATE_SHARE", share)
+    for cells in (10**9, 10**5, 0):
+        monkeypatch.setattr(language_model, "MOST_CELLS", cells)
         scores.append({r.doc_id: r.score for r in score_texts(docs, learn_language_model(docs.where("not held_out"))).collect()})
     assert scores[1] == pytest.approx(scores[0], rel=1e-5) and scores[2] == pytest.approx(scores[0], rel=1e-5)
+
+
+def test_scores_equal_a_plain_backoff_model(spark, monkeypatch):
+    # Made-up texts: the model learns from the first ones, with few or no contexts in the automaton.
+    known, asked = ["The cat sat.", "the  cat ran", "a mat", "", None, "Ünter"], ["the cat sat", "A dog\n ran ", "", None, "zzz the cat"]
+    order, end = language_model.ORDER, b"\xff"
+
+    def spelled(text):
+        return end * (order - 1) + b" ".join(WORD_BYTES.findall((text or "").encode().lower())) + end
+
+    counts = Counter(spelled(text)[at - length : at + 1] for text in known for at in range(order - 1, len(spelled(text))) for length in range(order))
+
+    def chance(context, symbol):
+        shorter = chance(context[1:], symbol) if context else 1 / 256
+        after = [n for gram, n in counts.items() if len(gram) == len(context) + 1 and gram.startswith(context)]
+        seen = counts[context + symbol]
+        return (max(seen - language_model.DISCOUNT, 0) + language_model.DISCOUNT * len(after) * shorter) / sum(after) if after else shorter
+
+    wanted = {at: sum(math.log10(chance(text[i - order + 1 : i], text[i : i + 1])) for i in range(order - 1, len(text))) for at, text in enumerate(map(spelled, asked))}
+    for cells in (10**6, 0):
+        monkeypatch.setattr(language_model, "MOST_CELLS", cells)
+        model = learn_language_model(spark.createDataFrame([(x,) for x in known], "text string"))
+        found = score_texts(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model)
+        assert {r.doc_id: r.score for r in found.collect()} == pytest.approx(wanted, rel=1e-4)
