@@ -21,13 +21,15 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from .batches import cut, text_slices
 from .token_counts import SPACE, pre_tokens, processor, read_model
 
-#: No piece crosses this many characters from its word's start, so path weights stay in range and long strings cost no more.
+#: Path weights start anew from 1 after this many characters of a word, or after as many as the longest piece has, so that they stay in range.
 STRETCH = 32
 LOW = 160
 #: Shares of pieces are whole numbers of this, so that sums don't depend on what else is in a slice.
 PARTS = 1 << 30
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 4 << 20
 SLICE_PIECES = 1 << 18
+#: Characters of the distinct words whose lattices are held at a time.
+LATTICE_CHARACTERS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,7 @@ class Lattice:
     pieces: np.ndarray
     weights: np.ndarray
     spelled: list[bytes]
+    longest: int
 
     def next_states(self, states: np.ndarray, codes: np.ndarray) -> np.ndarray:
         found = self.table[states, np.minimum(codes, LOW - 1)]
@@ -53,6 +56,14 @@ class Lattice:
         return found
 
 
+@lru_cache(maxsize=2)
+def spellings(model: bytes) -> list[bytes]:
+    """The text of each of a model's pieces."""
+    vocabulary = processor(model)
+    names = [vocabulary.id_to_piece(i).replace(SPACE, " ") for i in range(vocabulary.get_piece_size())]
+    return [bytes([int(x[3:5], 16)]) if vocabulary.is_byte(i) else x.encode() for i, x in enumerate(names)]
+
+
 @lru_cache(maxsize=2)
 def lattice(model: bytes, smoothness: float) -> Lattice:
     """Trie and weights of a model's pieces.
@@ -74,14 +85,13 @@ def lattice(model: bytes, smoothness: float) -> Lattice:
     rank = np.clip([-vocabulary.get_score(i) for i in range(size)], 0, size)
     lengths = np.array([len(x) for x in names])
     weights = np.exp(smoothness * (3 * lengths - np.log(rank + 1) - np.log(np.log(size))))
-    spelled = [bytes([int(x[3:5], 16)]) if vocabulary.is_byte(i) else x.encode() for i, x in enumerate(names)]
     keys, to = np.array(edges).T
     state, code = np.divmod(keys, len(characters))
     table = np.full((len(states), LOW), -1, np.int32)
     table[state[code < LOW - 1], code[code < LOW - 1]] = to[code < LOW - 1]
     codes = np.full(0x110000, -1, np.int32)
     codes[characters] = np.arange(len(characters))
-    return Lattice(codes, characters, table, keys, to, pieces, weights, spelled)
+    return Lattice(codes, characters, table, keys, to, pieces, weights, spellings(model), int(lengths[plain].max()))
 
 
 def uniform(seeds: np.ndarray, counters: np.ndarray) -> np.ndarray:
@@ -104,19 +114,20 @@ class SampledPaths:
         lengths = pc.utf8_length(words).to_numpy(False).astype(np.int64) + 1
         self.ends = np.cumsum(lengths)
         self.starts = self.ends - lengths
-        place = np.arange(len(joined)) - np.repeat(self.starts, lengths)
-        room = np.minimum(STRETCH - place % STRETCH, np.repeat(lengths, lengths) - place)
+        stretch = max(STRETCH, table.longest)
+        place = (np.arange(len(joined)) - np.repeat(self.starts, lengths)).astype(np.int32)
+        room = np.repeat(lengths, lengths) - place
         code = table.codes[joined]
         unknown = code < 0
         at = np.flatnonzero(~unknown).astype(np.int32)
         state = np.zeros(len(at), np.int32)
-        begins, sizes, pieces = [np.flatnonzero(unknown)], [np.ones(unknown.sum(), np.int8)], [len(table.weights) + joined[unknown]]
-        for size in range(1, STRETCH + 1):
+        begins, sizes, pieces = [np.flatnonzero(unknown)], [np.ones(unknown.sum(), np.int16)], [len(table.weights) + joined[unknown]]
+        for size in range(1, table.longest + 1):
             state = table.next_states(state, code[at + (size - 1)])
             at, state = at[state >= 0], state[state >= 0]
             piece = table.pieces[state]
             begins.append(at[piece >= 0])
-            sizes.append(np.full(len(begins[-1]), size, np.int8))
+            sizes.append(np.full(len(begins[-1]), size, np.int16))
             pieces.append(piece[piece >= 0])
             more = room[at] > size
             more[more] &= ~unknown[at[more] + size]
@@ -125,18 +136,21 @@ class SampledPaths:
                 break
         begin, size, piece = (np.concatenate(x).astype(np.int32) for x in (begins, sizes, pieces))
         step = begin + size - 1  # last character of the edge
-        order = np.argsort(((place % STRETCH * len(joined))[step] + step) * (STRETCH + 1) + size)
+        order = np.argsort((place[step].astype(np.int64) * len(joined) + step) * (table.longest + 1) + size)
         begin, piece, step = begin[order], piece[order], step[order]
         weight = np.append(table.weights, 1.0)[np.minimum(piece, len(table.weights))]
-        total = np.ones(len(joined) + 1)  # of all paths to a position; where a stretch begins, 1
-        fresh = place % STRETCH == 0
-        rounds = np.searchsorted(place[step] % STRETCH, np.arange(STRETCH + 1))
+        total = np.ones(len(joined) + 1)  # of all paths to a position, counted from the start of its stretch, where it is 1
+        fresh = place % stretch == 0
+        rounds = np.append(np.flatnonzero(np.diff(place[step], prepend=-1)), len(step)).tolist()
         for low, high in zip(rounds, rounds[1:]):
-            if low < high:
-                before = np.where(fresh[begin[low:high]], 1.0, total[begin[low:high]])
-                weight[low:high] *= before
-                heads = np.flatnonzero(np.diff(step[low:high], prepend=-1))
-                total[step[low:high][heads] + 1] = np.add.reduceat(weight[low:high], heads)
+            before = np.where(fresh[begin[low:high]], 1.0, total[begin[low:high]])
+            last = place[step[low]]
+            if last >= stretch:  # edges from the stretch before are counted from the start of this one
+                entered = place[begin[low:high]] < last - last % stretch
+                before[entered] /= total[step[low:high][entered] - last % stretch]
+            weight[low:high] *= before
+            heads = np.flatnonzero(np.diff(step[low:high], prepend=-1))
+            total[step[low:high][heads] + 1] = np.add.reduceat(weight[low:high], heads)
         self.first = np.zeros(len(joined) + 1, np.int64)
         heads = np.flatnonzero(np.diff(step, prepend=-1))
         self.first[step[heads] + 1] = heads
@@ -160,12 +174,32 @@ class SampledPaths:
             counts[left] += 1
             more = self.begin[edge] > self.starts[words[left]]
             left, position = left[more], self.begin[edge][more]
-        ends, pieces = np.cumsum(counts), np.zeros(counts.sum(), np.int64)
+        ends, pieces = np.cumsum(counts), np.zeros(counts.sum(), np.int32)
         for back, (who, piece) in enumerate(zip(taken, drawn)):
             pieces[ends[who] - 1 - back] = piece
         return pieces, counts
 
 
+def sample_words(words: pa.DictionaryArray, seeds: np.ndarray, counters: np.ndarray, table: Lattice) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces of all words in a row and how many each has. Lattices are made once per distinct word, a bounded number at a time."""
+    codes, distinct = words.indices.to_numpy(False), words.dictionary
+    sizes = np.cumsum(pc.utf8_length(distinct).to_numpy(False).astype(np.int64) + 1)
+    cuts = np.unique(np.append(np.searchsorted(sizes, np.arange(0, sizes[-1] if len(sizes) else 0, LATTICE_CHARACTERS)), len(distinct)))
+    order = np.argsort(codes, kind="stable")
+    bounds = np.searchsorted(codes[order], cuts)
+    counts, drawn = np.zeros(len(codes), np.int32), []
+    for first, last, low, high in zip(cuts, cuts[1:], bounds, bounds[1:]):
+        who = order[low:high]
+        pieces, counts[who] = SampledPaths(distinct.slice(first, last - first), table).sample(codes[who] - first, seeds[who], counters[who])
+        drawn.append(pieces)
+    starts = np.cumsum(counts) - counts
+    result = np.zeros(counts.sum(), np.int32)
+    for low, high, pieces in zip(bounds, bounds[1:], drawn):
+        own = counts[order[low:high]]
+        result[np.repeat(starts[order[low:high]] - np.cumsum(own) + own, own) + np.arange(len(pieces))] = pieces
+    return result, counts
+
+
 def spell_unknown(pieces: np.ndarray, owners: np.ndarray, table: Lattice) -> tuple[np.ndarray, np.ndarray]:
     """Replace characters outside the vocabulary by the pieces of their bytes."""
     size = len(table.weights)
@@ -201,8 +235,7 @@ def encode_sampled(docs: DataFrame, model_path: str, key: str | Column = "doc_id
             coded = tokens.dictionary_encode()
             owners = np.repeat(np.arange(part.num_rows), np.diff(starts))
             seeds = part[seed].to_numpy(False).astype(np.int64).view(np.uint64)[owners]
-            paths = SampledPaths(coded.dictionary, table)
-            pieces, counts = paths.sample(coded.indices.to_numpy(False), seeds, np.arange(len(owners)) - starts[owners])
+            pieces, counts = sample_words(coded, seeds, np.arange(len(owners)) - starts[owners], table)
             pieces, owners = spell_unknown(pieces, np.repeat(owners, counts), table)
             bounds = np.searchsorted(owners, np.arange(part.num_rows + 1))
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(pieces, pa.int32()))
@@ -219,7 +252,7 @@ def decode_pieces(encoded: DataFrame, model_path: str, pieces: str = "pieces") -
     names = [field.name for field in passed]
 
     def decode(batches):
-        spelled = lattice(model, 0.0).spelled
+        spelled = spellings(model)
         letters = np.frombuffer(b"".join(spelled), np.uint8)
         lengths = np.array([len(x) for x in spelled])
         begins = np.cumsum(lengths) - lengths
