@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -30,7 +31,7 @@ from ..workspace import cut_lineage
 from .batches import add_columns, cut, sums_between, text_slices, words_of
 
 ORDER = 6
-#: Cells of the automaton that every task gets, 8 bytes each. It holds as many of the most frequent contexts as fit in.
+#: Cells of the automaton in each process, 8 bytes each. It holds as many of the most frequent contexts as fit in.
 MOST_CELLS = 10_000_000
 #: Part of all training tokens from which on a word is sent to every task, so there are at most 4 million of them.
 WORD_SHARE = 2.5e-7
@@ -205,11 +206,24 @@ def merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     return found, np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
 
 
+@dataclass
+class FrequentGrams:
+    """Counted byte strings of the frequent contexts. They are much smaller than the automaton, which each process makes from them once."""
+
+    order: np.ndarray
+    gram: np.ndarray
+    n: np.ndarray
+
+    @cached_property
+    def automaton(self) -> Automaton:
+        return build_automaton(self.order, self.gram, self.n)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """The automaton of frequent contexts, the counts of all strings of ``ORDER`` bytes and of all words by hash as tables, the frequent words as arrays, and the totals."""
+    """The byte strings of frequent contexts, the counts of all strings of ``ORDER`` bytes and of all words by hash as tables, the frequent words as arrays, and the totals."""
 
-    automaton: Automaton
+    known: FrequentGrams
     grams: DataFrame
     words: DataFrame
     frequent: tuple[np.ndarray, np.ndarray]
@@ -261,8 +275,8 @@ def learn_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
         least = size
     frequent = contexts.where((F.col("size") >= least) | (F.col("length") <= 3)).drop("size")
     kept = shorter.select("length", "gram", "n", context).join(frequent, ["length", "context"]).select("length", "gram", "n").toArrow()
-    automaton = build_automaton(*(kept[name].to_numpy() for name in ("length", "gram", "n")))
-    return LanguageModel(automaton, grams, words, (top["key"].to_numpy(), top["n"].to_numpy()), tokens, distinct)
+    known = FrequentGrams(kept["length"].to_numpy().astype(np.int8), kept["gram"].to_numpy(), kept["n"].to_numpy())
+    return LanguageModel(known, grams, words, (top["key"].to_numpy(), top["n"].to_numpy()), tokens, distinct)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -273,11 +287,11 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
     """
     names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     passed = [name for name in docs.columns if name.lower() not in names]
-    shared = docs.sparkSession.sparkContext.broadcast((model.automaton, *model.frequent))
+    shared = docs.sparkSession.sparkContext.broadcast((model.known, *model.frequent))
     divisor = np.log10(model.tokens + model.distinct + 1)
 
     def score(texts: pa.Array) -> list[pa.Array]:
-        automaton, keys, counts = shared.value
+        known_grams, keys, counts = shared.value
         codes, words, starts = words_of(pc.ascii_lower(texts))
         hashes = np.append(hash_words(words), END_WORD)
         at = np.minimum(np.searchsorted(keys, hashes), max(len(keys) - 1, 0))
@@ -286,7 +300,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
         logs = np.where(common, np.log10(known + 1) - divisor, 0)
         rare = ~common[codes]
         tail = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(rare)])[starts], pa.int32()), pa.array(hashes[codes[rare]]))
-        logs_read, grams = traverse(automaton, texts)
+        logs_read, grams = traverse(known_grams.automaton, texts)
         # An end sign too rare to be listed is one of the words to join.
         ended = logs[-1] if common[-1] else 0.0
         return [
@@ -317,7 +331,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, text: str = "text") -> Da
                 # The last group may go on in the next batch.
                 ready = len(keys) if batch is None else int(np.argmax(keys & MIDDLE == keys[-1] & MIDDLE))
                 waiting, size = [(keys[ready:], n[ready:])], len(keys) - ready
-                logs = chances_of(shared.value[0], keys[:ready], n[:ready])
+                logs = chances_of(shared.value[0].automaton, keys[:ready], n[:ready])
                 asked, first = np.unique(keys[:ready][n[:ready] == 0], return_index=True)
                 yield pa.RecordBatch.from_arrays([pa.array(asked), pa.array(logs[n[:ready] == 0][first])], names=["key", "log"])
 

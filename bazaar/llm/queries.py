@@ -80,8 +80,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sampled segmentation of each document, and whether it decodes to the same text."""
     path = tokenizer_file("piece_bpe_32k.model")
-    encoded = encode_sampled(table(spark, data_dir, "documents").select("doc_id", "text"), path)
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)  # stands in for the text, which decoding need not carry along
+    encoded = encode_sampled(table(spark, data_dir, "documents").select("doc_id", "text", digest.alias("digest")), path).drop("text")
+    same = F.sha2("decoded", 256) == F.col("digest")
     return decode_pieces(encoded, path).select("doc_id", F.size("pieces").alias("n_pieces"), same.alias("lossless"), "pieces")
 
 

@@ -129,7 +129,7 @@ def test_scores_of_texts(texts, documents):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(counts[w] > 0 for w in words), total)
         assert row.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words))
         assert row.score < 0
-    chances = 10.0 ** model.automaton.chances[:, :-1].astype(float)
+    chances = 10.0 ** model.known.automaton.chances[:, :-1].astype(float)
     unseen = 256 - (chances.shape[1] - 1)
     assert np.allclose(chances[:, :-1].sum(1) + unseen * chances[:, -1], 1, atol=1e-5)
     assert score_texts(texts, learn_language_model(texts.where("false"))).count() == texts.count()

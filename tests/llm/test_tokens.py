@@ -75,14 +75,18 @@ def test_segmentations_are_drawn_by_their_weight(piece_model):
 def test_a_piece_can_stand_anywhere_in_a_long_word(piece_model):
     table = lattice(read_model(piece_model), 0.5)
     vocabulary = {piece.decode(): at for at, piece in enumerate(table.spelled) if at > 258}
-    word, place, draws = " " + ("understanding" * 6)[8:], 32, 4000
-    edges = [(a, b, table.weights[vocabulary[word[a:b]]]) for b in range(1, len(word) + 1) for a in range(max(0, b - 20), b) if word[a:b] in vocabulary]
-    ahead, behind = {0: 1.0}, {len(word): 1.0}
-    for a, b, weight in edges:
-        ahead[b] = ahead.get(b, 0) + ahead[a] * weight
-    for a, b, weight in sorted(edges, reverse=True):
-        behind[a] = behind.get(a, 0) + behind[b] * weight
-    wanted = sum(ahead[a] * weight * behind[b] for a, b, weight in edges if a < place < b) / behind[0]
+    place, draws = 32, 4000
+
+    def chance_of_crossing(word):
+        edges = [(a, b, table.weights[vocabulary[word[a:b]]]) for b in range(1, len(word) + 1) for a in range(max(0, b - 20), b) if word[a:b] in vocabulary]
+        ahead, behind = Counter({0: 1.0}), Counter({len(word): 1.0})
+        for a, b, weight in edges:
+            ahead[b] += ahead[a] * weight
+        for a, b, weight in sorted(edges, reverse=True):
+            behind[a] += behind[b] * weight
+        return sum(ahead[a] * weight * behind[b] for a, b, weight in edges if a < place < b) / behind[0]
+
+    wanted, word = max((chance_of_crossing(word), word) for word in (" " + ("understanding" * 6)[shift:] for shift in range(13)))
     pieces, counts = SampledPaths(pa.array([word[1:]]), table).sample(np.zeros(draws, int), np.arange(draws, dtype=np.uint64), np.zeros(draws, int))
     lengths = np.array([len(x.decode()) if at > 258 else 1 for at, x in enumerate(table.spelled)])
     crossing = sum(place not in np.cumsum(lengths[x]) for x in np.split(pieces, np.cumsum(counts)[:-1]))
