@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import STOP_WORDS, TOKEN_PATTERN, is_content_word, tokens
+from ..workspace import cut_lineage
 
 
 def line_tokens(lines: DataFrame, text_col: str = "value", id_col: str = "line_id",
@@ -96,6 +97,54 @@ def word_report(counts: DataFrame, k: int = 20) -> DataFrame:
         totals.getField("unique_words").alias("unique_words"))
 
 
+def distinctive_words(lines: DataFrame, source: str = "source", text_col: str = "value", k: int = 20) -> DataFrame:
+    """The ``k`` words that set each source apart: their count there, weighted by how few sources have them.
+
+    The score is count x ln((N + 1) / (d + 1)) for a word in d of N sources. Words that every source has say nothing
+    and are left out before counts and weights are joined, so the most common words cause no large groups.
+    """
+    counts = word_counts_by(lines, source, text_col)
+    sources = lines.agg(F.count_distinct(source)).scalar()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_d"), F.lit(sources).alias("_n")).where(F.col("_d") < F.col("_n"))
+    score = F.round(F.col("count") * F.ln((F.col("_n") + 1) / (F.col("_d") + 1)), 6)
+    best = Window.partitionBy(source).orderBy(F.desc("score"), "word")
+    ranked = counts.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(best))
+    return ranked.where(F.col("rank") <= k).select(source, "rank", "word", "count", "score")
+
+
+def phrases(lines: DataFrame, text_col: str = "value", k: int = 100, stop_words=STOP_WORDS) -> DataFrame:
+    """The ``k`` pairs of neighbouring words that stand together far more often than chance has it, by log-likelihood ratio.
+
+    Neighbours have at least one space or tab between them, and neither is a stop word.
+    """
+    lowered = F.lower(text_col)
+    # Each piece is a word with what stands between it and the one before.
+    pieces = F.regexp_extract_all(lowered, F.lit("([^a-z0-9]*)([a-z0-9]+)"), 0)
+    pairs = F.zip_with(F.slice(pieces, 1, F.greatest(F.size(pieces) - 1, F.lit(0))), F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0))), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    apart = lines.select(F.explode(pairs).alias("pair")).where(F.col("pair.b").rlike("^[^a-z0-9]*[ \t]"))
+
+    def word(piece: str):
+        return F.regexp_extract(piece, "[a-z0-9]+$", 0)
+
+    words_apart = apart.select(word("pair.a").alias("first_word"), word("pair.b").alias("second_word"))
+    words_apart = words_apart.where(is_content_word("first_word", stop_words) & is_content_word("second_word", stop_words))
+    counts = cut_lineage(words_apart.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("count")), "word-pairs")
+    total = counts.agg(F.sum("count")).scalar()
+    firsts = counts.groupBy("first_word").agg(F.sum("count").alias("_f"))
+    seconds = counts.groupBy("second_word").agg(F.sum("count").alias("_s"))
+    joined = counts.join(firsts, "first_word").join(seconds, "second_word").withColumn("_n", total)
+    both, f, s, n = (F.col(name).cast("double") for name in ("count", "_f", "_s", "_n"))
+
+    def part(observed, row, column):
+        return F.when(observed > 0, observed * F.ln(observed * n / (row * column))).otherwise(0.0)
+
+    score = 2 * (part(both, f, s) + part(f - both, f, n - s) + part(s - both, n - f, s) + part(n - f - s + both, n - f, n - s))
+    found = joined.where(both * n > f * s).withColumn("score", F.round(score, 4))
+    order = [F.desc("score"), "first_word", "second_word"]
+    top = found.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "first_word", "second_word", "count", "score")
+
+
 def unique_word_estimate(lines: DataFrame, text_col: str = "value", rsd: float = 0.01) -> DataFrame:
     """Approximate distinct non-stop words (HyperLogLog++); 0 for no tokens."""
     return words(lines, text_col).agg(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import sensor_series
 from ..operators import sensors as ops
 from ..sources.tables import SENSOR_READINGS, read_table
 from ._io import parquet_output
@@ -54,6 +55,16 @@ def approx_sensor_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.median_estimates(readings(spark, data_dir))
 
 
+def sensor_series_resampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperatures on a regular 5-minute grid, gaps filled with the last known value."""
+    return sensor_series.resampled(readings(spark, data_dir))
+
+
+def sensor_outage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Times without readings per sensor, with the outages of others at the same time."""
+    return sensor_series.outages(readings(spark, data_dir))
+
+
 # --- DuckDB statements of the same results --------------------------------------------
 
 _READINGS = r"""
@@ -131,3 +142,21 @@ SELECT sensor_id, CAST(hour(event_time) AS INTEGER) AS hour, avg(temperature) AS
        min(temperature) AS min_temp, max(temperature) AS max_temp, CAST(count(*) AS BIGINT) AS readings
 FROM r WHERE event_time IS NOT NULL GROUP BY 1, 2
 """
+
+RESAMPLED_SQL = _READINGS + """
+, d AS (SELECT DISTINCT sensor_id, event_time, temperature FROM r WHERE event_time IS NOT NULL AND temperature IS NOT NULL AND NOT isnan(temperature)),
+s AS (SELECT sensor_id, time_bucket(INTERVAL 5 MINUTE, event_time) AS slot, avg(temperature) AS t, count(*) AS n FROM d GROUP BY 1, 2),
+g AS (SELECT sensor_id, unnest(generate_series(min(slot), max(slot), INTERVAL 5 MINUTE)) AS slot FROM s GROUP BY 1)
+SELECT g.sensor_id, g.slot, last_value(t IGNORE NULLS) OVER (PARTITION BY g.sensor_id ORDER BY g.slot), coalesce(n, 0)
+FROM g LEFT JOIN s ON g.sensor_id = s.sensor_id AND g.slot = s.slot
+"""
+
+# Compares all pairs of outages, so for small data only.
+OUTAGES_SQL = _READINGS + """
+, t AS (SELECT DISTINCT sensor_id, event_time AS a FROM r WHERE event_time IS NOT NULL),
+n AS (SELECT sensor_id, a, lead(a) OVER (PARTITION BY sensor_id ORDER BY a) AS until, (SELECT max(a) FROM t) AS newest FROM t),
+o AS (SELECT sensor_id, a, until, coalesce(until, newest) AS b FROM n WHERE coalesce(until, newest) - a > INTERVAL 15 MINUTE),
+p AS (SELECT x.a AS time, count(*) AS active FROM (SELECT DISTINCT a FROM o) x JOIN o ON o.a <= x.a AND o.b > x.a GROUP BY 1)
+SELECT sensor_id, a, until, (SELECT count(*) FROM o q WHERE q.sensor_id <> o.sensor_id AND q.a < o.b AND q.b > o.a), (SELECT max(active) FROM p WHERE time >= o.a AND time < o.b)
+FROM o
+"""

@@ -121,6 +121,16 @@ def word_counts_incremental_merge(spark: SparkSession, data_dir: str) -> DataFra
     return counts_output(merged, "word_counts_merged")
 
 
+def distinctive_words_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 words that set each source file apart from the others."""
+    return ops.distinctive_words(corpus(spark, data_dir))
+
+
+def corpus_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 two-word phrases that stand out most from chance."""
+    return ops.phrases(corpus(spark, data_dir))
+
+
 # --- DuckDB statements of the same results --------------------------------------------
 # Lower-casing: DuckDB folds 'İ' to plain 'i', Spark (Java) to 'i' + U+0307, which
 # splits the token; the replace below gives DuckDB the same split.
@@ -202,3 +212,11 @@ SELECT word, CAST(sum(count) AS BIGINT) AS count
 FROM (SELECT * FROM earlier WHERE count IS NOT NULL UNION ALL SELECT * FROM new)
 GROUP BY word
 """
+
+DISTINCTIVE_WORDS_SQL = _TOKENS + """
+, c AS (SELECT source, word, count(*) AS n FROM toks WHERE word NOT IN ('the', 'a', 'an', 'is', 'are') GROUP BY 1, 2),
+d AS (SELECT word, count(*) AS d, (SELECT count(DISTINCT source) FROM text_lines) AS all_sources FROM c GROUP BY 1),
+s AS (SELECT source, word, n, round(n * ln((all_sources + 1) / (d + 1)), 6) AS score FROM c JOIN d USING (word) WHERE d < all_sources),
+r AS (SELECT *, row_number() OVER (PARTITION BY source ORDER BY score DESC, word) AS rank FROM s)
+SELECT source, CAST(rank AS INTEGER), word, n, score FROM r WHERE rank <= 20
+"""

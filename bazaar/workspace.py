@@ -67,6 +67,12 @@ def finished_parts(spark: SparkSession, path: str, name: str) -> list[int]:
     return [int(found.getPath().getParent().getName().partition("=")[2]) for found in files.globStatus(marks) or []]
 
 
+def finished_folders(spark: SparkSession, path: str, table: str) -> list[str]:
+    """Names of the folders in ``path`` whose ``table`` has been written to the end."""
+    marks, files = _folder(spark, f"{path}/*/{table}/_SUCCESS")
+    return [found.getPath().getParent().getParent().getName() for found in files.globStatus(marks) or []]
+
+
 class Copies:
     """Lineage cuts of an iterative job: each new copy replaces the one before it."""
 
