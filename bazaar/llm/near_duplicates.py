@@ -30,6 +30,8 @@ FANOUT = 4
 CHUNK = 1 << 17
 #: Node pairs expanded at a time.
 PAIRS = 1 << 14
+#: A fingerprint is common if one in so many rows has it, so there are fewer of them than this.
+COMMON = 1000
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -154,9 +156,14 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     once, however many there are. A row with a null key takes part and gets its group's smallest key.
     """
     printed = cut_lineage(add_fingerprints(docs.select(key, text), text, shingle_words).select(key, "fingerprint"), "fingerprints")
-    prints = printed.groupBy("fingerprint").agg(F.min(key).alias("first"))
+    prints = printed.groupBy("fingerprint").agg(F.min(key).alias("first"), F.count("*").alias("copies"))
     links = connected_components(linked_fingerprints(prints.select("fingerprint"), most_bits)).withColumnRenamed("node", "fingerprint")
     members = links.join(prints, "fingerprint")
     joined = members.join(members.groupBy("component").agg(F.min("first").alias("smallest")), "component").select("fingerprint", "smallest")
-    groups = prints.join(joined, "fingerprint", "left").select("fingerprint", F.coalesce("smallest", "first").alias("component_id"))
-    return printed.join(groups, "fingerprint").select(key, "fingerprint", "component_id")
+    groups = cut_lineage(prints.join(joined, "fingerprint", "left").select("fingerprint", F.coalesce("smallest", "first").alias("component_id"), "copies"), "fingerprint-groups")
+    # Fingerprints that stand for many rows are few, so every task gets them and their rows stay where they are.
+    often = F.col("copies") * COMMON > printed.count()
+    common = F.broadcast(groups.where(often).select("fingerprint", F.struct("component_id").alias("common")))
+    placed = printed.join(common, "fingerprint", "left")
+    rest = placed.where("common is null").join(groups.where(~often), "fingerprint")
+    return placed.where("common is not null").select(key, "fingerprint", "common.component_id").unionByName(rest.select(key, "fingerprint", "component_id"))

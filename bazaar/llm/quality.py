@@ -174,7 +174,7 @@ def choose_cutoffs(labelled: DataFrame, stratum: str, good: str, risk: float = 0
 def apply_quality_rules(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", stratum: str = "lang", risk: float = 0.02, error: float = 0.05
 ) -> DataFrame:
-    """One row per row of ``docs``: ``key``, the measures, ``base_failed`` and ``kept``.
+    """One row per row of ``docs``: ``key``, measures of words, ``base_failed``, ``kept`` and the other measures.
 
     ``labels`` has ``key`` and ``quality`` (1 is good, null is passed over); rows that repeat a key count once.
     A text fails the base rule if it has fewer than 10 words or more than a fifth of them stand in repeated
@@ -187,4 +187,6 @@ def apply_quality_rules(
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rejected = [F.coalesce(share(rule) > F.get(F.array(F.col("cutoffs")[rule]), F.lit(0)), F.lit(False)) for rule in RULES]
     joined = measured.join(cutoffs, F.col("_stratum").eqNullSafe(F.col("_of")), "left")
-    return joined.select(key, *MEASURES, failed.alias("base_failed"), (~F.greatest(failed, *rejected)).alias("kept"))
+    first = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    others = [name for name in MEASURES if name not in first]
+    return joined.select(key, *first, failed.alias("base_failed"), (~F.greatest(failed, *rejected)).alias("kept"), *others)

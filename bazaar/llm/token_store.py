@@ -175,4 +175,6 @@ def read_tokens(files: DataFrame, key: str = "doc_id") -> DataFrame:
                     [keys, pa.array(starts + row["first_token"]), pa.array(file.ends - starts), ids], names=[key, "start", "n_tokens", "ids"]
                 )
 
-    return files.repartition("path").mapInArrow(read, f"`{key}` long, start long, n_tokens long, ids binary")
+    # A stated number keeps the small list of files from being read by one task.
+    tasks = max(1, min(files.count(), 4 * files.sparkSession.sparkContext.defaultParallelism))
+    return files.repartition(tasks, "path").mapInArrow(read, f"`{key}` long, start long, n_tokens long, ids binary")

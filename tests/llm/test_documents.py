@@ -79,6 +79,27 @@ def test_drawn_tokens_follow_the_targets(spark):
     assert found.where("lang = 'y'").count() / total == pytest.approx(0.5, abs=0.02)
 
 
+def test_targets_beyond_what_there_is_are_capped(spark):
+    # Made-up cells: "rare" owns too little for its target, and so do both listed values of "only".
+    pick = np.random.default_rng(2)
+    cells = [(source, lang, int(pick.integers(200, 2000)) // (20 if source == "rare" else 1)) for source in ("a", "b", "c", "rare") for lang in ("x", "y", "z")]
+    docs = spark.createDataFrame([(at, *cell, "old") for at, cell in enumerate(cells)], "doc_id long, source string, lang string, n_tokens int, _probability string")
+    tokens = np.array([cell[2] for cell in cells], float).reshape(4, 3)
+    wanted = {"source": {"a": 0.2, "b": 0.3, "c": 0.1, "rare": 0.4}, "lang": {"x": 0.5, "y": 0.3, "z": 0.2}}
+    found = sample_to_targets(docs, ["source", "lang"], targets=wanted, keep=0.4, tolerance=1e-5).orderBy("doc_id").collect()
+    drawn = np.array([row.probability * row.n_tokens for row in found]).reshape(4, 3)
+    total, rare = 0.4 * tokens.sum(), tokens[3].sum()
+    targets = [np.append(np.array([2, 3, 1]) / 6 * (total - rare), rare), np.array([0.5, 0.3, 0.2]) * total]
+    weights = tokens.copy()
+    for _ in range(500):
+        for axis, target in enumerate(targets):
+            weights = np.minimum(tokens, weights * np.expand_dims(target / weights.sum(1 - axis), 1 - axis))
+    assert drawn.sum(1) == pytest.approx(targets[0], rel=1e-3) and drawn.sum(0) == pytest.approx(targets[1], rel=1e-3)
+    assert drawn == pytest.approx(weights, rel=0.01)
+    only = sample_to_targets(docs, ["source"], targets={"source": {"rare": 1.0}}, keep=0.4).collect()
+    assert {row.source: row.probability for row in only} == {"a": 0, "b": 0, "c": 0, "rare": 1} and only[0]["_probability"] == "old"
+
+
 def test_mixing_takes_odd_rows(spark, texts):
     rows = texts.withColumn("drawn", F.lit("old")).withColumn("n_tokens", F.when(F.col("doc_id") > 4, F.col("n_tokens")))
     found = sample_to_targets(rows, ["lang", "text"])

@@ -38,3 +38,14 @@ def test_rows_without_an_id_of_their_own(spark, data_root):
     assert Counter(map(tuple, good.collect())) == Counter(row for row in rows if row[1] != "too short")
     single = corpus_pipeline.keep_one_of_each_group(spark, good, folder)
     assert Counter(map(tuple, single.collect())) == Counter([(None, cat, "en"), (1, ship, "en"), (2, bread, "en")])
+
+
+def test_other_columns_stay_as_they_are(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    docs = table(spark, folder, "documents").selectExpr("*", "42 as score", "doc_id as n_tokens", "'old' as topic", "source as drawn", "array(lang) as languages", "7 as copies")
+    before = {row.doc_id: row for row in docs.drop("lang").collect()}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        assert kept.columns == docs.columns
+        rows = kept.drop("lang").collect()
+        assert rows and all(row == before[row.doc_id] for row in rows), name
