@@ -7,7 +7,7 @@ and reads it back for the next.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.language import UNKNOWN, identify_languages, learn_languages
@@ -22,10 +22,17 @@ from bazaar.workspace import cut_lineage
 LEAST_SHARE = 0.3
 
 
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """Rename the columns that a stage does not use, so that none it adds can take their place; and select all as they were."""
+    names = {name: name if name in used else f"_kept_{at}" for at, name in enumerate(docs.columns)}
+    return docs.withColumnsRenamed(names), [F.col(now).alias(name) for name, now in names.items()]
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a recognisable language and label the others with theirs."""
+    docs, columns = set_aside(docs, "text", "lang")
     found = identify_languages(docs, learn_languages(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SHARE))
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    return found.withColumn("lang", F.col("lang_pred")).select(columns)
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
@@ -51,7 +58,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def draw_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Draw documents so that sources, languages and topics get their target weights."""
-    return sample_to_targets(with_mix_columns(docs), ["source", "lang", "topic"]).where("drawn").select(docs.columns)
+    docs, columns = set_aside(docs, "doc_id", "source", "lang", "text")
+    return sample_to_targets(with_mix_columns(docs), ["source", "lang", "topic"]).where("drawn").select(columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
