@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 SEPARATOR = "\t"
 # A valid count: optional spaces, optional sign, digits, optional spaces.
-COUNT_PATTERN = "^ *[+-]?[0-9]+ *$"
+COUNT_PATTERN = r"^ *[+-]?[0-9]+ *\z"
 
 
 def record_parts(value: str | Column, sep: str = SEPARATOR) -> tuple[Column, Column]:

@@ -230,7 +230,8 @@ def start_distinct_readings(spark: SparkSession, drop_dir: str, out: str, checkp
         found = found.withColumn("day", F.to_date("event_time")).alias("new")
         if batch_id:
             written = spark.read.schema("sensor_id string, event_time timestamp, temperature double, batch_id long, day date").parquet(out)
-            earlier = written.where(F.col("batch_id") < batch_id).alias("old")
+            days = [row["day"] for row in found.select("day").distinct().collect()]
+            earlier = written.where((F.col("batch_id") < batch_id) & F.col("day").isin(days)).alias("old")
             copies = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in (*same, "day")]
             found = found.join(earlier, copies, "left_anti")
         found.write.mode("overwrite").partitionBy("day").parquet(f"{out}/batch_id={batch_id}")

@@ -199,3 +199,18 @@ def test_readers_pass_over_an_unfinished_table(spark):
     spark.range(1).write.parquet(f"{path}/batch_id=10")
     os.remove(f"{local(path)}/batch_id=10/_SUCCESS")
     assert streams.latest_published(spark, path).count() == 3
+
+
+def test_board_goes_on_after_a_restart(spark):
+    root = fresh_dir(spark, "board")
+    drop = write_drop(local(f"{root}/drop"), FILES[:2])
+    for count in (2, 5):
+        for number, rows in enumerate(FILES[:count]):
+            path = os.path.join(drop, f"readings-{number:04d}.json")
+            if not os.path.exists(path):
+                with open(path, "w") as file:
+                    file.write("\n".join(json.dumps({"sensor_id": s, "temperature": x, "timestamp": at and f"2024-01-01 {at}", "file_no": number}) for s, x, at in rows))
+        streams.start_sensor_board(spark, drop, f"{root}/table", f"{root}/checkpoint", state_partitions=2).awaitTermination()
+        readings = spark.createDataFrame([(s, x, at and t(at)) for rows in FILES[:count] for s, x, at in rows], "sensor_id string, temperature double, event_time timestamp")
+        board = streams.latest_published(spark, f"{root}/table").orderBy("sensor_id").collect()
+        assert board == batch.latest_readings(readings).orderBy("sensor_id").collect()
