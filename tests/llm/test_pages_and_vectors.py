@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bazaar.llm import vectors as vectors_module
 from bazaar.llm.urls import judge_pages
 from bazaar.llm.vectors import search_vectors
 
@@ -32,7 +33,9 @@ def test_verdicts_reach_aliases(spark):
     assert judge_pages(frame.where("false"), rules).count() == 0
 
 
-def test_search_finds_the_largest_products(spark, data_root):
+@pytest.mark.parametrize("sample_rows", [8192, 256])
+def test_search_finds_the_largest_products(spark, data_root, monkeypatch, sample_rows):
+    monkeypatch.setattr(vectors_module, "SAMPLE_ROWS", sample_rows)
     rows = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").select("vec_id", (F.transform("embedding", lambda x: x * (1 + F.col("vec_id") % 3))).alias("embedding"))
     local = rows.toPandas().sort_values("vec_id")
     keys, vectors = local["vec_id"].to_numpy(), np.stack(local["embedding"]).astype(float)
