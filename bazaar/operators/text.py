@@ -151,13 +151,37 @@ def unique_word_estimate(lines: DataFrame, text_col: str = "value", rsd: float =
         F.approx_count_distinct("word", rsd).alias("unique_words_estimate"))
 
 
-def approx_top_words(lines: DataFrame, k: int = 20, max_tracked: int = 65_536, text_col: str = "value") -> DataFrame:
-    """Approximate ``k`` most frequent non-stop words with approximate counts.
+def sketched_top_words(found: DataFrame, k: int = 20, max_tracked: int = 65_536) -> DataFrame:
+    """``word`` and ``count_estimate`` of the words that stand out, at most ``k``.
 
     Each task keeps a frequent-items sketch of at most ``max_tracked`` words, so the
     shuffle carries one small sketch per task whatever the input size.
     """
-    top = words(lines, text_col).agg(F.expr(f"approx_top_k(word, {int(k)}, {int(max_tracked)})").alias("top"))
-    listed = top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").alias("count_estimate"))
+    top = found.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(max_tracked)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").alias("count_estimate"))
+
+
+def counted_candidates(found: DataFrame, known: list[str], k: int, candidates: int) -> DataFrame:
+    """The ``k`` most frequent of at most ``candidates`` words that aren't ``known``, with their exact counts.
+
+    The candidates are the words with the smallest hash of each remainder, whatever their counts.
+    """
+    others = found.where(~F.col("word").isin(known)).withColumn("_hash", F.xxhash64("word"))
+    picked = others.groupBy(F.pmod("_hash", F.lit(candidates))).agg(F.min("_hash").alias("_hash")).select("_hash")
+    counts = others.join(F.broadcast(picked), "_hash", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("count_estimate"))
+    return counts.orderBy(F.desc("count_estimate"), "word").limit(k)
+
+
+def approx_top_words(lines: DataFrame, k: int = 20, max_tracked: int = 65_536, text_col: str = "value") -> DataFrame:
+    """Approximate ``k`` most frequent non-stop words with approximate counts.
+
+    A sketch lists the words that stand out. If there are fewer than ``k``, all others are
+    about as rare as each other, and the places left go to some of them.
+    """
+    found = words(lines, text_col)
+    top = sketched_top_words(found, k, max_tracked).collect()
+    if len(top) < k:
+        top += counted_candidates(found, [row["word"] for row in top], k - len(top), max_tracked).collect()
+    listed = lines.sparkSession.createDataFrame(top, "word string, count_estimate long")
     rank = Window.orderBy(F.col("count_estimate").desc(), F.col("word"))
     return listed.select(F.row_number().over(rank).alias("rank"), "word", "count_estimate")

@@ -3,8 +3,9 @@
 A reading counts in a window only if the window ends after the watermark of the
 reading's file: the latest event time of all earlier files minus the delay. A
 job that drains the folder takes many files per batch, so it works out every
-file's watermark before it starts and judges each reading by its own. A job that
-waits for files takes them one by one.
+file's watermark before it starts and judges each reading by its own. It keeps the
+files' latest times beside its checkpoint and reads only new files for them. A job
+that waits for files takes them one by one.
 
 Windowed results are appended to Parquet file tables once the watermark passes
 their end; running totals are republished in full after every batch. All
@@ -27,11 +28,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.events import event_time
 from ..operators import sensors as batch
-from ..sources.sensors import READING_SCHEMA, read_sensor_files, read_sensor_stream
+from ..sources.sensors import READING_SCHEMA, read_sensor_stream
 from ..workspace import cut_lineage, finished_parts, remove_folder
 
 # Files per batch of a job that drains the folder.
 DRAINED_FILES = 64
+# Files per batch where only each file's latest time is taken.
+NOTED_FILES = 10_000
 _LATE_FILTER_CONF = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
@@ -45,11 +48,34 @@ def running_stats(readings: DataFrame) -> DataFrame:
     return batch.running_stats(readings)
 
 
-def files_on_arrival(spark: SparkSession, drop_dir: str, delay: str = batch.WATERMARK_DELAY) -> tuple[DataFrame, datetime | None]:
-    """Watermark (null for none yet) of each file that is in the folder now, and the one that a file after them has at least."""
-    readings = read_sensor_files(spark, drop_dir).withColumn("event_time", event_time("timestamp"))
-    marks = cut_lineage(batch.file_watermarks(readings, delay), "watermarks")
-    last = readings.agg((F.max("event_time") - F.expr(f"INTERVAL {delay}")).alias("watermark")).first()["watermark"]
+def note_latest_times(spark: SparkSession, drop_dir: str, folder: str) -> DataFrame:
+    """``file_no`` and latest ``event_time`` of every file that is in the drop folder now.
+
+    The times are kept in ``folder`` from one start to the next, so only files that have come since are read.
+    """
+    table = f"{folder}/table"
+
+    def note(readings: DataFrame, batch_id: int) -> None:
+        latest = readings.groupBy("file_no").agg(F.max(event_time("timestamp")).alias("event_time"))
+        latest.coalesce(1).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    readings = read_sensor_stream(spark, drop_dir, READING_SCHEMA, NOTED_FILES)
+    writer = readings.writeStream.foreachBatch(note).option("checkpointLocation", f"{folder}/checkpoint")
+    await_all({"times": _trigger(writer, None).start()})
+    schema = "file_no int, event_time timestamp"
+    if not finished_parts(spark, table, "batch_id"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table).select("file_no", "event_time")
+
+
+def files_on_arrival(spark: SparkSession, drop_dir: str, folder: str, delay: str = batch.WATERMARK_DELAY) -> tuple[DataFrame, datetime | None]:
+    """Watermark (null for none yet) of each file that is in the drop folder now, and the one that a file after them has at least.
+
+    ``folder`` belongs to the job and keeps what it has read of the files (see :func:`note_latest_times`).
+    """
+    latest = note_latest_times(spark, drop_dir, folder)
+    marks = cut_lineage(batch.file_watermarks(latest, delay), "watermarks")
+    last = latest.agg((F.max("event_time") - F.expr(f"INTERVAL {delay}")).alias("watermark")).first()["watermark"]
     return marks.select("file_no", "watermark", F.lit(True).alias("known")), last
 
 
@@ -199,7 +225,7 @@ def start_tumbling_stats(spark: SparkSession, drop_dir: str, out: str, checkpoin
                          state_partitions: int | None = None) -> StreamingQuery:
     """Tumbling-window averages appended to a file table as windows close."""
     readings = _readings_to_count(spark, drop_dir, checkpoint, delay, _files_per_batch(trigger))
-    windows = counted_windows(readings, *files_on_arrival(spark, drop_dir, delay), size)
+    windows = counted_windows(readings, *files_on_arrival(spark, drop_dir, f"{checkpoint}-times", delay), size)
     return append_to_table(batch.tumbling_averages(windows), out, checkpoint, trigger=trigger,
                            state_partitions=state_partitions)
 
@@ -211,7 +237,7 @@ def start_sliding_stats(spark: SparkSession, drop_dir: str, out: str, checkpoint
                         state_partitions: int | None = None) -> StreamingQuery:
     """Per-sensor sliding-window maxima appended to a file table as windows close."""
     readings = _readings_to_count(spark, drop_dir, checkpoint, delay, _files_per_batch(trigger))
-    windows = counted_windows(readings, *files_on_arrival(spark, drop_dir, delay), size, slide)
+    windows = counted_windows(readings, *files_on_arrival(spark, drop_dir, f"{checkpoint}-times", delay), size, slide)
     return append_to_table(batch.sliding_maxima(windows), out, checkpoint, trigger=trigger,
                            state_partitions=state_partitions)
 

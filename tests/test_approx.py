@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from bazaar.operators import retail as retail_ops
 from bazaar.operators import segments as seg
 from bazaar.operators import sensors as sensor_ops
+from bazaar.operators import text as text_ops
 from bazaar.plans import retail, sensors, text
 
 
@@ -64,3 +65,19 @@ def test_top_words_estimates(spark, sf001):
     assert all(abs(exact[r.word] - r.count_estimate) <= 0.001 * n for r in rows)
     assert all(exact[r.word] >= twentieth - 0.002 * n for r in rows)
     assert [r.count_estimate for r in rows] == sorted((r.count_estimate for r in rows), reverse=True)
+
+
+def test_top_words_are_filled_up_when_few_stand_out(spark):
+    """100,000 words, of which all but two occur once or twice."""
+    lines = spark.range(100_000).select(F.concat_ws(" ", F.concat(F.lit("w"), "id"), F.when(F.col("id") % 2 == 0, F.concat(F.lit("w"), "id")), F.when(F.col("id") % 10 == 0, "often"), F.when(F.col("id") % 20 == 0, "also")).alias("value"))
+    rows = text_ops.approx_top_words(lines).orderBy("rank").collect()
+    assert [r["rank"] for r in rows] == list(range(1, 21)) and len({r.word for r in rows}) == 20
+    assert [r.word for r in rows[:2]] == ["often", "also"]
+    exact = {r.word: r["count"] for r in text_ops.word_counts(lines).where(F.col("word").isin([r.word for r in rows])).collect()}
+    assert all(abs(exact[r.word] - r.count_estimate) <= 0.001 * 165_000 for r in rows)
+
+
+def test_top_words_of_few_words(spark):
+    lines = spark.createDataFrame([("b a b c",), (None,), ("",)], "value string")
+    assert [tuple(r) for r in text_ops.approx_top_words(lines).orderBy("rank").collect()] == [(1, "b", 2), (2, "c", 1)]
+    assert text_ops.approx_top_words(lines.where("value = ''")).count() == 0

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from bazaar.operators import text as text_ops
 from bazaar.plans import orders, retail, sensors, text
 
 JOBS = [
@@ -34,8 +35,10 @@ def test_no_python_in_plan(spark, data_root, job):
 
 
 def test_approx_top_words_stays_in_the_jvm(spark, data_root):
-    plan = plan_of(text.approx_top_words(spark, os.path.join(data_root, "sf0.001")))
-    assert "Python" not in plan and "Pandas" not in plan
+    found = text_ops.words(text.corpus(spark, os.path.join(data_root, "sf0.001")))
+    for step in (text_ops.sketched_top_words(found), text_ops.counted_candidates(found, ["one"], 5, 64)):
+        plan = plan_of(step)
+        assert "Python" not in plan and "Pandas" not in plan
 
 
 def test_history_customer_window_runs_over_distinct_times(spark, data_root):

@@ -10,6 +10,7 @@ import time
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from bazaar.operators import sensors as batch
 from bazaar.sources.sensors import read_sensor_files
@@ -214,3 +215,21 @@ def test_board_goes_on_after_a_restart(spark):
         readings = spark.createDataFrame([(s, x, at and t(at)) for rows in FILES[:count] for s, x, at in rows], "sensor_id string, temperature double, event_time timestamp")
         board = streams.latest_published(spark, f"{root}/table").orderBy("sensor_id").collect()
         assert board == batch.latest_readings(readings).orderBy("sensor_id").collect()
+
+
+def test_restart_reads_only_new_files_for_watermarks(spark):
+    root = fresh_dir(spark, "times")
+    drop = local(f"{root}/drop")
+    os.makedirs(drop)
+    assert streams.files_on_arrival(spark, drop, f"{root}/times")[1] is None
+    write_drop(local(f"{root}/all"), FILES)
+    for count, last in ((3, "10:06:00"), (5, "10:10:00"), (5, "10:10:00")):
+        for name in sorted(os.listdir(local(f"{root}/all")))[:count]:
+            if not os.path.exists(f"{drop}/{name}"):
+                os.link(local(f"{root}/all/{name}"), f"{drop}/{name}")
+        marks, after = streams.files_on_arrival(spark, drop, f"{root}/times")
+        assert after == t(last)
+        readings = batch.parse_readings(read_sensor_files(spark, drop))
+        assert sorted(map(tuple, marks.drop("known").collect())) == sorted(map(tuple, batch.file_watermarks(readings).collect()))
+    parts = spark.read.parquet(f"{root}/times/table").groupBy("batch_id").agg(F.sort_array(F.collect_list("file_no")).alias("files"))
+    assert [r.files for r in parts.orderBy("batch_id").collect()] == [[0, 1, 2], [3, 4]]
