@@ -30,7 +30,7 @@ COPIES = 4
 NEIGHBOURS = 24
 #: Part of the sample's true neighbours that the lists within the ratio have to hold.
 AIM = 0.96
-#: Rows of a posting list that one task compares; longer lists are split.
+#: Rows of a posting list, and queries of it, that one task compares; longer lists and larger sets of queries are split.
 BLOCK_ROWS = 20_000
 
 
@@ -203,12 +203,22 @@ def search_vectors(vectors: DataFrame, is_query, key: str = "vec_id", vector: st
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "key": [], "score": []})
 
     stored = cut_lineage(rows.mapInArrow(store, "list int, key long, vector array<double>"), "postings")
-    blocks = stored.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     asked = usable(vectors.where(is_query), key, vector)
-    probes = asked.mapInArrow(probe, "list int, key long, vector array<double>, least double")
-    probes = probes.join(blocks, "list").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
-    stored = stored.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("key"), "blocks")).drop("blocks")
-    found = probes.groupBy("list", "block").cogroup(stored.groupBy("list", "block")).applyInPandas(compare, "query_id long, key long, score double")
+    probes = cut_lineage(asked.mapInArrow(probe, "list int, key long, vector array<double>, least double"), "probes")
+
+    def parts(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
+
+    # One row per centroid, so every task gets it.
+    sizes = F.broadcast(parts(stored, "block").join(parts(probes, "part"), "list"))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in one of its side's parts, once for every part of the other side."""
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+        placed = side.join(sizes, "list").withColumn(own, F.pmod(F.xxhash64("key"), own))
+        return placed.select(*side.columns, own, every.alias(other)).groupBy("list", "block", "part")
+
+    found = dealt(probes, "part", "block").cogroup(dealt(stored, "block", "part")).applyInPandas(compare, "query_id long, key long, score double")
     found = found.unionByName(asked.mapInArrow(compare_sample, "query_id long, key long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "key")
     ranked = found.groupBy("query_id", "key").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order))

@@ -33,9 +33,10 @@ def test_verdicts_reach_aliases(spark):
     assert judge_pages(frame.where("false"), rules).count() == 0
 
 
-@pytest.mark.parametrize("sample_rows", [8192, 256])
-def test_search_finds_the_largest_products(spark, data_root, monkeypatch, sample_rows):
+@pytest.mark.parametrize(("sample_rows", "block_rows"), [(8192, 20_000), (256, 20_000), (256, 7)])
+def test_search_finds_the_largest_products(spark, data_root, monkeypatch, sample_rows, block_rows):
     monkeypatch.setattr(vectors_module, "SAMPLE_ROWS", sample_rows)
+    monkeypatch.setattr(vectors_module, "BLOCK_ROWS", block_rows)
     rows = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").select("vec_id", (F.transform("embedding", lambda x: x * (1 + F.col("vec_id") % 3))).alias("embedding"))
     local = rows.toPandas().sort_values("vec_id")
     keys, vectors = local["vec_id"].to_numpy(), np.stack(local["embedding"]).astype(float)
