@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.components import connected_components
 from ..workspace import cut_lineage
+from .aliases import alias_groups
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
@@ -59,33 +59,42 @@ def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     return fits.groupBy("host", "path").agg(best).select("host", "path", "best.*")
 
 
-def judge_pages(pages: DataFrame, rules: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
+def plain_address() -> Column:
+    """The address that a mirror of ``host`` and ``path`` stands for."""
+    return F.concat(F.regexp_replace("host", MIRROR_HOST, ""), F.regexp_replace("path", MIRROR_ENDING, ""))
+
+
+def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """One row per row of ``pages``: ``key``, ``host``, ``path``, ``rule`` and ``verdict``.
 
     ``rules`` has ``host``, ``path`` and ``verdict`` (allow or block). Without a rule of its own a page is blocked
     if a rule blocks one of its aliases and none allows one, and allowed otherwise. Aliases come from canonical links
-    and refresh redirects in the HTML and from the usual redirects between www, mobile and plain addresses. A page
-    without a url has an empty host and path, no aliases, and is allowed.
+    and refresh redirects in the HTML, from the usual redirects between www, mobile and plain addresses, and from
+    ``redirects``, if given: what a crawler was sent from (``source``, a url) and to (``target``, a url or a path).
+    A page without a url has an empty host and path, no aliases, and is allowed.
     """
     host, path = host_of(F.col(url)), path_of(F.col(url))
     found = [link_address(F.regexp_extract(html, pattern, 1), F.col("host"), F.col("path")) for pattern in (CANONICAL, REFRESH)]
-    plain = F.concat(F.regexp_replace("host", MIRROR_HOST, ""), F.regexp_replace("path", MIRROR_ENDING, ""))
     parsed = pages.select(F.col(key), host.alias("host"), path.alias("path"), F.col(html).alias(html)).select(
-        key, "host", "path", plain.alias("plain"), F.array_compact(F.array(*found)).alias("links")
+        key, "host", "path", plain_address().alias("plain"), F.array_compact(F.array(*found)).alias("links")
     )
     parsed = cut_lineage(parsed, "addresses")
+    known = parsed.drop(key)
+    if redirects is not None:
+        sent = redirects.select(host_of(F.col("source")).alias("host"), path_of(F.col("source")).alias("path"), "target")
+        target = link_address(F.col("target"), F.col("host"), F.col("path"))
+        known = known.unionByName(sent.select("host", "path", plain_address().alias("plain"), F.array_compact(F.array(target)).alias("links")))
     address = F.concat("host", "path")
-    linked = parsed.select(F.explode("links").alias("link")).select(
+    linked = known.select(F.explode("links").alias("link")).select(
         F.substring_index("link", "/", 1).alias("host"), F.regexp_extract("link", r"(?s)^[^/]*(.*)$", 1).alias("path")
     )
-    ruled = cut_lineage(match_rules(parsed.select("host", "path").unionByName(linked).distinct(), rules), "ruled")
-    edges = parsed.where("host != ''").select(address.alias("a"), F.explode(F.array_append("links", F.col("plain"))).alias("b"))
-    groups = connected_components(edges)
+    ruled = cut_lineage(match_rules(known.select("host", "path").unionByName(linked).distinct(), rules), "ruled")
+    groups = alias_groups(known.where("host != ''").select(address.alias("a"), F.explode(F.array_append("links", F.col("plain"))).alias("b")))
     said = (
-        ruled.select(address.alias("node"), "decision").join(groups, "node").groupBy("component")
+        ruled.select(address.alias("address"), "decision").join(groups, "address").groupBy("group")
         .agg(F.bool_or(F.col("decision") == "allow").alias("allowed"))
     )
-    blocked = groups.join(said.where("not allowed"), "component").select(F.col("node").alias("address"), F.lit("block").alias("inherited"))
+    blocked = groups.join(said.where("not allowed"), "group").select("address", F.lit("block").alias("inherited"))
     return (
         parsed.select(key, "host", "path", address.alias("address")).join(ruled, ["host", "path"], "left").join(blocked, "address", "left")
         .select(key, "host", "path", "rule", F.coalesce("decision", "inherited", F.lit("allow")).alias("verdict"))

@@ -33,6 +33,37 @@ def test_verdicts_reach_aliases(spark):
     assert judge_pages(frame.where("false"), rules).count() == 0
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_verdicts_follow_redirects_like_union_find(spark, seed):
+    """Made-up redirects: chains, stars, loops, and one page that many lead to."""
+    draw = np.random.default_rng(seed)
+    sites = [f"{kind}{n}.org" for n in range(400) for kind in [("bad", "good", "site", "site", "site", "site")[draw.integers(6)]]]
+    pairs = [(int(a), int(b)) for a, b in draw.integers(0, 400, (220, 2))] + [(n, n + 1) for n in range(40)] + [(n, 399) for n in range(360, 399)]
+    root = list(range(400))
+
+    def find(n):
+        while root[n] != n:
+            n = root[n]
+        return n
+
+    for a, b in pairs:
+        root[find(a)] = find(b)
+    groups = {}
+    for n, site in enumerate(sites):
+        groups.setdefault(find(n), set()).add(site.rstrip(".org").rstrip("0123456789"))
+    wanted = {}
+    for n, site in enumerate(sites):
+        kinds = groups[find(n)]
+        inherited = "block" if "bad" in kinds and "good" not in kinds else "allow"
+        wanted[n] = "block" if site.startswith("bad") else "allow" if site.startswith("good") else inherited
+    assert sum(verdict == "block" and sites[n].startswith("site") for n, verdict in wanted.items()) > 5
+    rules = spark.createDataFrame([(s, "/", "block" if s.startswith("bad") else "allow") for s in sites if not s.startswith("site")], "host string, path string, verdict string")
+    pages = spark.createDataFrame([(n, f"http://{s}/p", None) for n, s in enumerate(sites)], "page_id long, url string, html string")
+    sent = [(f"http://{sites[a]}/p", f"https://{sites[b]}/p?from=old") for a, b in pairs] + [(None, "http://bad.org/"), ("http://site.org/p", None), (None, None)]
+    redirects = spark.createDataFrame(sent + sent[:9], "source string, target string")
+    assert {r.page_id: r.verdict for r in judge_pages(pages, rules, redirects).collect()} == wanted
+
+
 @pytest.mark.parametrize(("sample_rows", "block_rows"), [(8192, 20_000), (256, 20_000), (256, 7)])
 def test_search_finds_the_largest_products(spark, data_root, monkeypatch, sample_rows, block_rows):
     monkeypatch.setattr(vectors_module, "SAMPLE_ROWS", sample_rows)
