@@ -23,9 +23,9 @@ def units_in(week: Column) -> Column:
 
 
 def usual_week(before: int, memory: int) -> Column:
-    """Median of the ``memory`` weeks before one, which strays least from them in sum; never below 0."""
-    units = F.sort_array(F.transform(F.sequence(F.lit(before - memory), F.lit(before - 1)), units_in))
-    return F.greatest((F.element_at(units, (memory + 1) // 2) + F.element_at(units, memory // 2 + 1)) / 2, F.lit(0.0))
+    """Median of the ``memory`` weeks before one, which strays least from them in sum. Weeks with more returned than sold count as 0."""
+    units = F.sort_array(F.transform(F.sequence(F.lit(before - memory), F.lit(before - 1)), lambda week: F.greatest(units_in(week), F.lit(0))))
+    return (F.element_at(units, (memory + 1) // 2) + F.element_at(units, memory // 2 + 1)) / 2
 
 
 def error_over(first: int, forecast: Column) -> Column:

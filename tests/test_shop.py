@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bazaar.operators import recommendations, sales_reports
 from bazaar.operators.customer_totals import CustomerTotals
-from bazaar.operators.forecast import demand_forecast
+from bazaar.operators.forecast import demand_forecast, usual_week
 from bazaar.operators.retail import type_retail, valid_sales
 from bazaar.operators.text import phrases
 from bazaar.plans import retail, shop
@@ -110,6 +110,11 @@ def test_forecast_beats_repeating_the_last_week(small):
     assert found.forecast_error == sum(abs(row.forecast_quantity - row.actual_quantity) for row in rows if row.actual_quantity is not None) < found.last_week_error
 
 
+def test_weeks_of_returns_do_not_cancel_steady_sales(spark):
+    weeks = {week: -5 if week < 13 else 2 for week in range(26)}
+    assert [spark.createDataFrame([(weeks,)], "weeks map<int,long>").select(usual_week(26, memory)).first()[0] for memory in (4, 13, 26)] == [2, 2, 1]
+
+
 def test_invoices_become_documents(small, spark, data_root):
     found = shop.invoice_documents_job(spark, os.path.join(data_root, "sf0.001")).collect()
     assert sum(len(row.products) for row in found) == small.count() and len(found) == small.select("InvoiceNo", "CustomerID").distinct().count()
