@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bazaar.functions.records import record_parts
 from bazaar.functions.retail import invoice_time
-from bazaar.operators import mining, orders, retail, text
+from bazaar.operators import mining, orders, retail, sales_reports, text
 from bazaar.operators.components import connected_components
 from bazaar.sources.csv import read_csv, write_csv
 
@@ -82,3 +82,16 @@ def test_components_of_long_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 400)] + [(7, i) for i in range(1000, 1400)] + [(5, 5), (None, 3), (9, 8), (8, 9)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**{i: 100 for i in range(100, 401)}, **{i: 7 for i in (7, *range(1000, 1400))}, 8: 8, 9: 8}
+
+
+def test_subtotals_count_an_invoice_once_in_each_grouping(spark):
+    rows = [("1", "a", "UK", 1), ("1", "a", "FR", 1), ("1", "b", "UK", 2), ("1", "a", None, 2), ("2", "a", "UK", 2), ("2", None, "UK", 1), ("2", "a", "UK", 2)]
+    sales = spark.createDataFrame([(i, c, k, datetime(2022, m, 3), 1, 1.0) for i, c, k, m in rows], "InvoiceNo string, StockCode string, Country string, InvoiceDateTS timestamp, Quantity int, UnitPrice double")
+    wanted = {}
+    for invoice, code, country, month in rows:
+        for kept in range(8):
+            key = tuple((kept >> n & 1, value if kept >> n & 1 else None) for n, value in enumerate((country, month, code)))
+            wanted.setdefault(key, []).append(invoice)
+    found = {tuple((int(not all_), value) for all_, value in ((r.all_countries, r.Country), (r.all_months, r.month and r.month.month), (r.all_products, r.StockCode))): (r.quantity, r.num_invoices, r.revenue)
+             for r in sales_reports.sales_subtotals(sales).collect()}
+    assert found == {key: (len(invoices), len(set(invoices)), float(len(invoices))) for key, invoices in wanted.items()}
