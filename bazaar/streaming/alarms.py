@@ -26,24 +26,29 @@ ALARMS = "sensor_id string, started_at long, ended_at long, peak_temperature dou
 STATE = "latest long, started_at long, peak_temperature double"
 
 
-def new_readings(readings: pd.DataFrame, latest: int | None) -> pd.DataFrame:
-    """Highest temperature per event time, in order, of the readings later than all in earlier files."""
-    highest = readings.groupby(["file_no", "at"], as_index=False)["temperature"].max()
-    last = highest.groupby("file_no")["at"].max()
-    before = last.cummax().shift(fill_value=np.iinfo(np.int64).min).astype(np.int64)
-    if latest is not None:
-        before = before.clip(lower=latest)
-    return highest[highest["at"].to_numpy() > before.loc[highest["file_no"]].to_numpy()]
+def new_readings(file_no: np.ndarray, at: np.ndarray, temperature: np.ndarray, latest: int | None) -> tuple[list[int], list[float]]:
+    """Event times, in order, and their highest temperatures, of the readings later than all in earlier files."""
+    order = np.lexsort((-temperature, at, file_no))
+    file_no, at, temperature = file_no[order], at[order], temperature[order]
+    starts = np.diff(file_no, prepend=file_no[0] - 1) != 0
+    highest = starts | (np.diff(at, prepend=at[0]) != 0)
+    before = np.concatenate(([np.iinfo(np.int64).min if latest is None else latest], at))
+    before = np.maximum.accumulate(before)[np.flatnonzero(starts)][np.cumsum(starts) - 1]
+    new = highest & (at > before)
+    return at[new].tolist(), temperature[new].tolist()
 
 
 def alarm_changes(starts_at: float, ends_below: float):
-    """Follow one sensor through a batch: alarms that started, rose or ended in it."""
+    """Follow one sensor through a batch: alarms that started, rose or ended in it.
+
+    A batch has few readings of most sensors, so data frames are only made for sensors with changed alarms.
+    """
 
     def follow(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         latest, started, peak = state.get if state.exists else (None, None, None)
-        readings = new_readings(pd.concat(batches), latest)
+        columns = [[batch[name].to_numpy() for name in ("file_no", "at", "temperature")] for batch in batches]
         changed: dict[int, tuple] = {}
-        for at, temperature in zip(readings["at"].tolist(), readings["temperature"].tolist()):
+        for at, temperature in zip(*new_readings(*map(np.concatenate, zip(*columns)), latest)):
             latest = at
             if started is None:
                 if temperature < starts_at:
@@ -59,8 +64,9 @@ def alarm_changes(starts_at: float, ends_below: float):
                 continue
             changed[started] = (key[0], started, None, peak)
         state.update((latest, started, peak))
-        found = pd.DataFrame(list(changed.values()), columns=["sensor_id", "started_at", "ended_at", "peak_temperature"])
-        yield found.astype({"ended_at": "Int64"})
+        if changed:
+            found = pd.DataFrame(list(changed.values()), columns=["sensor_id", "started_at", "ended_at", "peak_temperature"])
+            yield found.astype({"ended_at": "Int64"})
 
     return follow
 
@@ -73,7 +79,7 @@ def start_sensor_alarms(spark: SparkSession, drop_dir: str, out: str, checkpoint
     """
     readings = read_sensor_stream(spark, drop_dir, files_per_batch=files_per_batch).select(
         "sensor_id", "file_no", "temperature", F.unix_micros(event_time("timestamp")).alias("at"))
-    usable = readings.where("at is not null and temperature is not null and not isnan(temperature)")
+    usable = readings.where("file_no is not null and at is not null and temperature is not null and not isnan(temperature)")
     changes = usable.groupBy("sensor_id").applyInPandasWithState(alarm_changes(starts_at, ends_below), ALARMS, STATE, "update", GroupStateTimeout.NoTimeout)
 
     def publish(alarms: DataFrame, batch_id: int) -> None:

@@ -5,9 +5,10 @@ import os
 import random
 from datetime import datetime, timedelta
 
+import pandas as pd
 import pytest
 
-from bazaar.streaming.alarms import current_alarms, start_sensor_alarms
+from bazaar.streaming.alarms import alarm_changes, current_alarms, start_sensor_alarms
 from bazaar.workspace import fresh_dir
 
 
@@ -56,3 +57,19 @@ def test_alarms_equal_a_replay_after_each_restart(spark, tmp_path, files_per_bat
         start_sensor_alarms(spark, str(tmp_path), f"{root}/table", f"{root}/checkpoint", files_per_batch=files_per_batch, state_partitions=2).awaitTermination()
         found = {tuple(row) for row in current_alarms(spark, f"{root}/table").collect()}
         assert found == replay(files[: part.stop])
+
+
+def test_sensors_without_changed_alarms_cost_no_data_frame():
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def batch(*readings):
+        return iter([pd.DataFrame(readings, columns=["file_no", "at", "temperature"])])
+
+    state, follow = State(), alarm_changes(30.0, 28.0)
+    assert list(follow(("a",), batch((1, 10, 20.0), (1, 12, 29.0)), state)) == [] and state.get == (12, None, None)
+    (found,) = follow(("a",), batch((3, 14, 20.0), (2, 13, 31.0), (2, 12, 40.0), (2, 15, 30.0), (3, 16, 27.0)), state)
+    assert found.values.tolist() == [["a", 13, 16, 31.0]] and state.get == (16, None, None)
