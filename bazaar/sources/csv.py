@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Most rows of a part file; files with line breaks in their text can't be shared by tasks.
+ROWS_PER_FILE = 500_000
+
 _COMMON = {
     "header": "true",
     "quote": '"',
@@ -32,12 +35,13 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file
 
     An existing folder is an error unless ``mode`` says otherwise; the jobs
     write to fresh folders of their own and replace them with ``overwrite``.
+    A file has at most :data:`ROWS_PER_FILE` rows, as one task reads it back.
 
     ``single_file`` funnels the last stage through one task; use it only for
     small reports.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).options(**_WRITE).csv(path)
+    out.write.mode(mode).options(**_WRITE, maxRecordsPerFile=0 if single_file else ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True) -> DataFrame:

@@ -9,6 +9,7 @@ from bazaar.functions.records import record_parts
 from bazaar.functions.retail import invoice_time
 from bazaar.operators import mining, orders, retail, sales_reports, text
 from bazaar.operators.components import connected_components
+from bazaar.sources import csv
 from bazaar.sources.csv import read_csv, write_csv
 
 
@@ -95,3 +96,12 @@ def test_subtotals_count_an_invoice_once_in_each_grouping(spark):
     found = {tuple((int(not all_), value) for all_, value in ((r.all_countries, r.Country), (r.all_months, r.month and r.month.month), (r.all_products, r.StockCode))): (r.quantity, r.num_invoices, r.revenue)
              for r in sales_reports.sales_subtotals(sales).collect()}
     assert found == {key: (len(invoices), len(set(invoices)), float(len(invoices))) for key, invoices in wanted.items()}
+
+
+def test_csv_files_are_small_enough_for_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 100)
+    rows = spark.range(1000, numPartitions=1).select("id", F.lit('two\nlines, "quoted"').alias("text"))
+    write_csv(rows, str(tmp_path / "many"))
+    write_csv(rows, str(tmp_path / "one"), single_file=True)
+    assert [len(list((tmp_path / name).glob("*.csv"))) for name in ("many", "one")] == [10, 1]
+    assert sorted(read_csv(spark, str(tmp_path / "many"), rows.schema).collect()) == sorted(rows.collect())
