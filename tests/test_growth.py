@@ -85,6 +85,17 @@ def test_components_of_long_chains_and_stars(spark):
     assert found == {**{i: 100 for i in range(100, 401)}, **{i: 7 for i in (7, *range(1000, 1400))}, 8: 8, 9: 8}
 
 
+def test_lines_are_grouped_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(retail, "LINES_PER_TASK", 100)
+    lines = spark.range(5000, numPartitions=1).select(
+        F.concat(F.lit("i"), F.col("id") % 2500).alias("InvoiceNo"), F.concat(F.lit("c"), F.col("id") % 2500).alias("StockCode"), F.lit("x").alias("Description"), F.lit(1).alias("Quantity"),
+        F.lit("1/5/2022 9:00").alias("InvoiceDate"), F.lit(1.0).alias("UnitPrice"), (F.col("id") % 2500).cast("double").alias("CustomerID"), F.lit("UK").alias("Country"))
+    sales = retail.valid_sales(retail.type_retail(lines))
+    for grouped, rows in ((retail.invoice_rollup(sales), 2500),):
+        sizes = [row["count"] for row in grouped.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == rows and len(sizes) > 40 and max(sizes) < 100
+
+
 def test_subtotals_count_an_invoice_once_in_each_grouping(spark):
     rows = [("1", "a", "UK", 1), ("1", "a", "FR", 1), ("1", "b", "UK", 2), ("1", "a", None, 2), ("2", "a", "UK", 2), ("2", None, "UK", 1), ("2", "a", "UK", 2)]
     sales = spark.createDataFrame([(i, c, k, datetime(2022, m, 3), 1, 1.0) for i, c, k, m in rows], "InvoiceNo string, StockCode string, Country string, InvoiceDateTS timestamp, Quantity int, UnitPrice double")
