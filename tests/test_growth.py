@@ -91,7 +91,7 @@ def test_lines_are_grouped_in_tasks_of_bounded_size(spark, monkeypatch):
         F.concat(F.lit("i"), F.col("id") % 2500).alias("InvoiceNo"), F.concat(F.lit("c"), F.col("id") % 2500).alias("StockCode"), F.lit("x").alias("Description"), F.lit(1).alias("Quantity"),
         F.lit("1/5/2022 9:00").alias("InvoiceDate"), F.lit(1.0).alias("UnitPrice"), (F.col("id") % 2500).cast("double").alias("CustomerID"), F.lit("UK").alias("Country"))
     sales = retail.valid_sales(retail.type_retail(lines))
-    for grouped, rows in ((retail.invoice_rollup(sales), 2500),):
+    for grouped, rows in ((retail.duplicate_lines(lines), 2500), (retail.invoice_rollup(sales), 2500)):
         sizes = [row["count"] for row in grouped.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(sizes) == rows and len(sizes) > 40 and max(sizes) < 100
 
