@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
@@ -13,48 +16,83 @@ from ..workspace import cut_lineage
 
 #: Length of a customer's tastes as numbers, and how much more a repeated purchase says than none.
 TASTES, WEIGHT = 8, 2.0
+#: Customers and products that are scored against each other at once.
+CUSTOMERS, PRODUCTS = 500, 4096
 
 
-def purchases_of(sales: DataFrame) -> DataFrame:
+def purchase_history(sales: DataFrame) -> DataFrame:
+    """Each customer's products with the number of order ``times``, the ``last`` of them, and whether any line has no time."""
+    time = F.col("InvoiceDateTS")
+    history = sales.groupBy("CustomerID", "StockCode").agg(F.count_distinct(time).alias("times"), F.max(time).alias("last"), F.bool_or(time.isNull()).alias("undated"))
+    return cut_lineage(history, "purchase-history")
+
+
+def purchases_in(history: DataFrame) -> DataFrame:
     """``CustomerID``, ``StockCode`` and the number of order ``times``, with ``place``, the product's place among best-sellers."""
-    bought = sales.where("StockCode is not null").groupBy("CustomerID", "StockCode").agg(F.greatest(F.count_distinct("InvoiceDateTS"), F.lit(1)).alias("times"))
-    bought = cut_lineage(bought, "purchases")
+    bought = history.where("StockCode is not null").select("CustomerID", "StockCode", F.greatest("times", F.lit(1)).alias("times"))
     popular = Window.orderBy(F.desc("customers"), "StockCode")  # one row per product of the catalogue
     places = bought.groupBy("StockCode").agg(F.count("*").alias("customers")).select("StockCode", F.row_number().over(popular).alias("place"))
     return cut_lineage(bought.join(places, "StockCode"), "purchases")
 
 
-def unbought(lists: DataFrame, bought: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best products of each customer's list that they have not bought, with ``rank``."""
-    best = Window.partitionBy("CustomerID").orderBy(F.desc("score"), "place")
-    left = lists.join(bought.select("CustomerID", "place"), ["CustomerID", "place"], "left_anti")
-    return left.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+def purchases_of(sales: DataFrame) -> DataFrame:
+    """:func:`purchases_in` the whole history of ``sales``."""
+    return purchases_in(purchase_history(sales))
+
+
+def owned_places(bought: DataFrame) -> DataFrame:
+    """One row per customer with the places of all products that they have bought."""
+    return bought.groupBy("CustomerID").agg(F.collect_list("place").alias("owned"))
 
 
 def best_seller_lists(bought: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most widely bought products that each customer has not bought yet."""
     products = bought.agg(F.max("place")).scalar()
-    reach = F.least(F.count("*") + k, products)  # so far down there are k others, if there are so many
-    lists = bought.groupBy("CustomerID").agg(reach.cast("int").alias("_reach")).select("CustomerID", F.explode(F.sequence(F.lit(1), "_reach")).alias("place"))
-    return unbought(lists.withColumn("score", -F.col("place").cast("double")), bought, k)
+    reach = F.least(F.size("owned") + k, products)  # so far down there are k others, if there are so many
+    others = F.slice(F.array_except(F.sequence(F.lit(1), reach), "owned"), 1, k)
+    return owned_places(bought).select("CustomerID", F.posexplode(others).alias("rank", "place")).withColumn("rank", F.col("rank") + 1)
+
+
+def _best_of_block(k: int):
+    """Scores of a block of customers for a block of products: the ``k`` best that each has not bought, and any as good as the last."""
+    def numbers(column: pa.ListScalar, name: str) -> np.ndarray:
+        return column.values.field(name).to_numpy(zero_copy_only=False)
+
+    def factors(column: pa.ListScalar) -> np.ndarray:
+        return column.values.field("features").flatten().to_numpy().reshape(-1, TASTES)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for customers, products in zip(batch["customers"], batch["products"], strict=True):
+                places, owned = numbers(products, "id"), customers.values.field("owned")
+                order = np.argsort(places)
+                scores = factors(customers) @ factors(products)[order].T
+                places = places[order]
+                row, place = np.repeat(np.arange(len(owned)), owned.value_lengths()), owned.flatten().to_numpy()
+                at = np.minimum(np.searchsorted(places, place), len(places) - 1)
+                here = places[at] == place
+                scores[row[here], at[here]] = -np.inf
+                least = np.partition(scores, -k, axis=1)[:, -k, None] if k < len(places) else -np.inf
+                row, at = np.nonzero((scores >= least) & (scores > -np.inf))
+                yield pa.RecordBatch.from_arrays([pa.array(numbers(customers, "CustomerID")[row]), pa.array(places[at]), pa.array(scores[row, at].astype("float64"))], ["CustomerID", "place", "score"])
+
+    return score
 
 
 def recommended_lists(bought: DataFrame, k: int = 10, seed: int = 7) -> DataFrame:
     """The ``k`` unbought products that suit each customer best, by collaborative filtering (implicit alternating least squares).
 
-    The model gives each customer enough products to leave ``k`` after those already bought are taken out. Customers are
-    asked for in classes by how many products they have bought, so all lists together are about as long as the purchases.
+    Blocks of customers meet blocks of products, and what a customer has bought is left out while they are scored. So only
+    about ``k`` products per customer and block leave a task, however many the customer has bought.
     """
     model = ALS(rank=TASTES, maxIter=10, regParam=0.1, implicitPrefs=True, alpha=WEIGHT, userCol="CustomerID", itemCol="place", ratingCol="times", seed=seed).fit(bought)
-    sizes = cut_lineage(bought.groupBy("CustomerID").agg(F.ceil(F.log2(F.count("*"))).alias("size")), "list-sizes")
-    lists = None
-    for (size,) in sizes.select("size").distinct().orderBy("size").collect():
-        found = model.recommendForUserSubset(sizes.where(F.col("size") == size), k + 2**size)
-        lists = found if lists is None else lists.unionByName(found)
-    if lists is None:
-        return best_seller_lists(bought, k)
-    scored = lists.select("CustomerID", F.inline("recommendations")).select("CustomerID", "place", F.col("rating").cast("double").alias("score"))
-    return unbought(scored, bought, k)
+    tastes = model.userFactors.withColumnRenamed("id", "CustomerID")
+    block = F.pmod(F.xxhash64("CustomerID"), F.lit(math.ceil(tastes.count() / CUSTOMERS)))
+    customers = tastes.join(owned_places(bought), "CustomerID").groupBy(block).agg(F.collect_list(F.struct("CustomerID", "features", "owned")).alias("customers"))
+    products = model.itemFactors.groupBy(F.floor(F.col("id") / PRODUCTS)).agg(F.collect_list(F.struct("id", "features")).alias("products"))
+    scored = customers.select("customers").crossJoin(products.select("products")).mapInArrow(_best_of_block(k), "CustomerID int, place int, score double")
+    best = Window.partitionBy("CustomerID").orderBy(F.desc("score"), "place")
+    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
 
 def recommend_products(bought: DataFrame, k: int = 10) -> DataFrame:
@@ -64,15 +102,22 @@ def recommend_products(bought: DataFrame, k: int = 10) -> DataFrame:
 
 
 def hit_rates(sales: DataFrame, k: int = 10) -> DataFrame:
+    """:func:`hit_rates_in` the whole history of ``sales``."""
+    return hit_rates_in(purchase_history(sales), k)
+
+
+def hit_rates_in(history: DataFrame, k: int = 10) -> DataFrame:
     """How often lists learned without each customer's latest order time name a product first bought then, beside best-sellers.
 
     Counts customers who bought before that time and bought something new at it.
     """
-    last = F.max("InvoiceDateTS").over(Window.partitionBy("CustomerID"))
-    marked = cut_lineage(sales.groupBy("CustomerID", "StockCode", "InvoiceDateTS").count().withColumn("_held", F.coalesce(F.col("InvoiceDateTS") == last, F.lit(False))), "held-out")
-    bought = purchases_of(marked.where("not _held"))
+    latest = history.groupBy("CustomerID").agg(F.max("last").alias("_latest"))
+    held = F.coalesce(F.col("last") == F.col("_latest"), F.lit(False))
+    marked = history.join(latest, "CustomerID").withColumn("_held", held).withColumn("times", F.col("times") - held.cast("int"))
+    marked = cut_lineage(marked.withColumn("_before", F.col("undated") | (F.col("times") > 0)), "held-out")
+    bought = purchases_in(marked.where("_before"))
     places = bought.select("StockCode", "place").distinct()
-    new = marked.where("_held").select("CustomerID", "StockCode").distinct().join(bought, ["CustomerID", "StockCode"], "left_anti")
+    new = marked.where("_held and (StockCode is null or not _before)").select("CustomerID", "StockCode")
     new = cut_lineage(new.join(bought.select("CustomerID").distinct(), "CustomerID", "left_semi").join(places, "StockCode", "left"), "new-products")
     asked = new.select("CustomerID").distinct().count()
     rates = None

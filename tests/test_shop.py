@@ -63,6 +63,28 @@ def test_every_customer_gets_products_of_their_own(spark, small):
     assert rates["recommended"].customers == rates["best_sellers"].customers > 0 and rates["recommended"].hits > 0
 
 
+def test_only_the_best_unbought_products_leave_a_block(spark, small, monkeypatch):
+    taste = [1.0] + [0.0] * (recommendations.TASTES - 1)
+    customers = [[{"CustomerID": 1, "features": taste, "owned": list(range(1, 91))}, {"CustomerID": 2, "features": taste, "owned": [200]}]]
+    products = [[{"id": n, "features": [float(n)] + taste[1:]} for n in range(100, 0, -1)]]
+    block = spark.createDataFrame([(customers[0], products[0])], "customers array<struct<CustomerID int, features array<float>, owned array<int>>>, products array<struct<id int, features array<float>>>")
+    found = block.mapInArrow(recommendations._best_of_block(3), "CustomerID int, place int, score double").collect()
+    assert sorted(map(tuple, found)) == [(c, n, float(n)) for c in (1, 2) for n in (98, 99, 100)]
+    bought = recommendations.purchases_of(small)
+    whole = recommendations.recommended_lists(bought).select("CustomerID", "rank", "place").collect()
+    monkeypatch.setattr(recommendations, "CUSTOMERS", 3)
+    monkeypatch.setattr(recommendations, "PRODUCTS", 7)
+    assert sorted(recommendations.recommended_lists(bought).select("CustomerID", "rank", "place").collect()) == sorted(whole)
+
+
+def test_hits_are_products_first_bought_at_the_latest_time(spark):
+    """Customer 1 buys something new last, 2 only what they had, 3 has no earlier order, 4 had the product on a line without a time."""
+    early, late = datetime(2022, 1, 1), datetime(2022, 2, 1)
+    rows = [(1, "a", early), (1, "b", late), (1, "a", late), (2, "b", early), (2, "b", late), (2, "a", None), (3, "a", late), (4, "a", None), (4, "a", late), (4, "b", early)]
+    rates = recommendations.hit_rates(spark.createDataFrame(rows, "CustomerID int, StockCode string, InvoiceDateTS timestamp")).collect()
+    assert sorted(map(tuple, rates)) == [("best_sellers", 1, 1, 1.0), ("recommended", 1, 1, 1.0)]
+
+
 def test_sequences_equal_a_plain_search(small):
     share = 0.4
     orders = defaultdict(lambda: defaultdict(set))
